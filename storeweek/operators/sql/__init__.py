@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-CLEAN_TABLES = ("clean_sales", "clean_features", "clean_stores")
+CLEAN_TABLES = ("clean_sales", "clean_features", "clean_stores", "typed_sales_lines")
+# Shared expressions that are not queries of their own.
+HELPERS = ("typed_sales_lines",)
 
 
 def _read(name: str) -> str:
@@ -22,7 +24,9 @@ def _read(name: str) -> str:
 def names() -> list[str]:
     """Names of all queries that have reference SQL."""
     return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
+        p.name[:-4]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and p.name[:-4] not in HELPERS
     )
 
 
