@@ -38,6 +38,8 @@ def statement(name: str) -> str:
     ctes = [f"{c} AS (\n{_read(c).strip()}\n)" for c in CLEAN_TABLES]
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[15:]
     if body[:5].upper() == "WITH ":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body

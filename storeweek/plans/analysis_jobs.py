@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeweek.operators import analysis
+from storeweek.operators import analysis, estimates, learning, reports
 from storeweek.plans import inputs
 
 
@@ -83,3 +83,29 @@ def dept_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def dept_seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.dept_seasonal_index(inputs.sales(spark, folder))
+
+
+def approx_dept_median_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_dept_median_sales(inputs.sales(spark, folder))
+
+
+def approx_stores_per_dept(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_stores_per_dept(inputs.sales(spark, folder))
+
+
+def sampled_total_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_total_sales(inputs.sales(spark, folder))
+
+
+def sales_smoothing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sales_smoothing_forecast(inputs.sales(spark, folder))
+
+
+def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.store_segments(inputs.sales(spark, folder))
+
+
+def weekly_sales_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = inputs.sales(spark, folder)
+    f = inputs.features(spark, folder)
+    return learning.weekly_sales_model(reports.sales_with_features(s, f), inputs.stores(spark, folder))
