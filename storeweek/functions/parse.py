@@ -38,14 +38,11 @@ def parse_date(c: Column | str) -> Column:
     Impossible calendar dates such as 31/02 or month 13 give null.
     """
     t = F.trim(_col(c))
-    day = F.lpad(F.regexp_extract(t, DAY_FIRST_PATTERN, 1), 2, "0")
-    month = F.lpad(F.regexp_extract(t, DAY_FIRST_PATTERN, 2), 2, "0")
-    year = F.regexp_extract(t, DAY_FIRST_PATTERN, 3)
-    iso = (
-        F.when(t.rlike(DAY_FIRST_PATTERN), F.concat_ws("-", year, month, day))
-        .when(t.rlike(ISO_DATE_PATTERN), t)
+    # The pattern check fixes the accepted shapes (four-digit year, one- or
+    # two-digit day and month); the strict parser then rejects impossible dates.
+    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, "d/M/yyyy")).when(
+        t.rlike(ISO_DATE_PATTERN), t.try_cast("date")
     )
-    return iso.try_cast("date")
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -21,12 +21,27 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than cores.
+
+    Typing landed lines is the costliest per-row work of every job. A large
+    feed arrives as many files and row groups, so its scan is already wide
+    and this returns it unchanged; a feed packed into one or two row groups
+    would otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing the line's identity is deterministic on retry and needs no sort.
+        return df.repartition(cores, "file_path", "line_no")
+    return df
+
+
 def sales_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed(spark, folder, SALES_FEED)
+    return spread(read_feed(spark, folder, SALES_FEED))
 
 
 def feature_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed(spark, folder, FEATURE_FEED)
+    return spread(read_feed(spark, folder, FEATURE_FEED))
 
 
 def store_master(spark: SparkSession, folder: str) -> DataFrame:
