@@ -255,7 +255,7 @@ def store_type_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     pairs = w.join(stores.select("store", "type"), "store")
     return pairs.groupBy("type").agg(
         F.count_distinct("store").alias("n_stores"),
-        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
         money_mean(F.col("total_sales")).alias("avg_store_week"),
     )
 
