@@ -84,21 +84,22 @@ def test_partitioned_sales_write_rerun_gives_same_rows(spark, lines):
     second = spark_rows(write_sales_by_year(spark, sales, "retail_test_part"))
     assert_same_bag(first, second)
     assert len(first) == sales.count()
-    assert {r[5] for r in first} == {2024}
-
-
-def _stage(spark, lines, root, n):
-    write_landed_csv(lines.where(F.col("arrived_at") <= T0 + dt.timedelta(days=n)), f"{root}/landing/d{n}", SALES_FIELDS)
+    # the broken multi-line date types to null and lands in the null-year partition
+    assert {r[5] for r in first} == {2024, None}
 
 
 def test_incremental_ingest_equals_batch_across_restarts(spark, lines):
     root = tempfile.mkdtemp(prefix="storeweek-stream-")
-    for n in (0, 7):
-        _stage(spark, lines.where(F.col("arrived_at") > T0 + dt.timedelta(days=n - 7)) if n else lines, root, n)
+    day = F.col("arrived_at")
+    deliveries_in_order = [
+        lines.where(day <= T0),
+        lines.where((day > T0) & (day <= T0 + dt.timedelta(days=7))),
+        lines.where(day > T0 + dt.timedelta(days=7)),
+    ]
+    for i, delivery in enumerate(deliveries_in_order):
+        write_landed_csv(delivery, f"{root}/landing/d{i}", SALES_FIELDS)
         ingest.incremental_clean(spark, f"{root}/landing", f"{root}/clean", f"{root}/ckpt", "sales", 1)
-    # remaining deliveries, a restart, and a rerun with nothing new
-    write_landed_csv(lines.where(F.col("arrived_at") > T0 + dt.timedelta(days=7)), f"{root}/landing/rest", SALES_FIELDS)
-    ingest.incremental_clean(spark, f"{root}/landing", f"{root}/clean", f"{root}/ckpt", "sales", 1)
+    # a rerun with nothing new adds nothing
     ingest.incremental_clean(spark, f"{root}/landing", f"{root}/clean", f"{root}/ckpt", "sales", 1)
     got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/clean")
     assert_same_bag(spark_rows(got), spark_rows(clean.clean_sales(lines)))
