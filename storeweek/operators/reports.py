@@ -15,10 +15,10 @@ which shrinks the shuffled data by the number of departments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeweek.functions import is_leap_year, money_mean, safe_ratio, total_markdown
+from storeweek.functions import is_leap_year, money_mean, ratio_or_zero, safe_ratio, total_markdown
 
 STORE_WEEK = ["store", "date"]
 
@@ -73,9 +73,7 @@ def customer_visits(sales: DataFrame, features: DataFrame, stores: DataFrame, st
     s = sales.where(in_month).select("store", "date", "weekly_sales")
     f = features.where(in_month).select("store", "date", "cpi")
     t = stores.where(F.col("type") == store_type).select("store")
-    visits = F.when(F.col("cpi").isNull() | (F.col("cpi") == 0), F.lit(0.0)).otherwise(
-        F.col("weekly_sales").cast("double") / F.col("cpi")
-    )
+    visits = ratio_or_zero(F.col("weekly_sales"), F.col("cpi"))
     return (
         s.join(f, STORE_WEEK).join(t, "store")
         .groupBy("store")

@@ -8,6 +8,7 @@ them back, so reports start from stored tables, not from the raw feeds.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,18 @@ from storeweek.session import scratch_root
 from storeweek.sources import feeds, landing, warehouse
 
 
+@contextmanager
+def kept(*dfs: DataFrame):
+    """Keep inputs cached (memory, spilling to disk) for a batch of reports and
+    release them afterwards."""
+    held = [df.persist() for df in dfs]
+    try:
+        yield held
+    finally:
+        for df in held:
+            df.unpersist()
+
+
 def weekly_report(sales: DataFrame, features: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
     """The eleven results of the weekly report."""
     return {
@@ -90,15 +103,9 @@ def retail_report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Save every report result as its own Parquet dataset and return them read back."""
-    sales = inputs.sales(spark, folder).persist()
-    features = inputs.features(spark, folder).persist()
-    stores = inputs.stores(spark, folder).persist()
-    try:
-        results = {**weekly_report(sales, features, stores), **business_questions(sales, features, stores)}
+    with kept(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
+        results = {**weekly_report(s, f, t), **business_questions(s, f, t)}
         paths = publish(results, scratch_root(spark, "reports"))
-    finally:
-        for df in (sales, features, stores):
-            df.unpersist()
     return read_published(spark, paths)
 
 

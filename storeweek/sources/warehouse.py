@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
 
 
+def scan_table_sql(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A whole warehouse table through SQL text (the planner prunes its columns)."""
+    return spark.sql(f"SELECT * FROM `{database}`.`{table}`")
+
+
 def preview(spark: SparkSession, database: str, table: str, n: int = 10) -> DataFrame:
     """A few rows of a freshly written table as a load check (no order promised)."""
     return read_table(spark, database, table).limit(n)
