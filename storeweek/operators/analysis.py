@@ -287,3 +287,64 @@ def dept_seasonal_index(sales: DataFrame) -> DataFrame:
         (F.col("_s").cast("double") / F.col("n_weeks")).alias("avg_total"),
         safe_ratio(F.col("_s").cast("double") / F.col("n_weeks"), dept_mean).alias("seasonal_index"),
     )
+
+
+def dept_offer_lift(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Per department: mean department-week sales in store-weeks with promotional
+    markdowns (total above 0) against store-weeks without (total exactly 0), over
+    the pairs of sales rows with features rows, and the lift between them.
+
+    Pair sums are exact: a department-week's amount counts once per matching
+    features row, so sales are totalled per (store, date, dept) and features
+    counted per (store, date) and label before the join.
+    """
+    tm = total_markdown()
+    f = (
+        features.where(_not_null("store", "date"))
+        .select("store", "date", tm.alias("tm"))
+        .groupBy("store", "date")
+        .agg(F.count_if(F.col("tm") > 0).alias("k_with"), F.count_if(F.col("tm") == 0).alias("k_without"))
+    )
+    s = (
+        sales.where(_not_null("store", "date", "dept"))
+        .groupBy("store", "date", "dept")
+        .agg(F.sum("weekly_sales").alias("s"), F.count("weekly_sales").alias("c"))
+    )
+    pairs = s.join(f, ["store", "date"])
+    out = pairs.groupBy("dept").agg(
+        F.sum(F.col("c") * F.col("k_with")).alias("rows_with"),
+        F.sum(F.col("c") * F.col("k_without")).alias("rows_without"),
+        F.sum(F.col("s") * F.col("k_with")).alias("_sw"),
+        F.sum(F.col("s") * F.col("k_without")).alias("_so"),
+    )
+    return out.select(
+        "dept",
+        "rows_with",
+        "rows_without",
+        safe_ratio(F.col("_sw"), F.col("rows_with")).alias("avg_with"),
+        safe_ratio(F.col("_so"), F.col("rows_without")).alias("avg_without"),
+    ).withColumn("lift", safe_ratio(F.col("avg_with"), F.col("avg_without")) - 1)
+
+
+def fuel_sales_correlation(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Per store: Pearson correlation between its store-week sales totals and the
+    week's fuel price (mean of its reported prices), over weeks having both.
+
+    Null when either series is constant or fewer than two weeks remain.
+    """
+    w = reports.store_week_totals(sales).where(F.col("total_sales").isNotNull()).select(
+        "store", "date", F.col("total_sales").cast("double").alias("y")
+    )
+    fp = (
+        features.where(_not_null("store", "date", "fuel_price"))
+        .groupBy("store", "date")
+        .agg(F.avg("fuel_price").alias("x"))
+    )
+    g = w.join(fp, ["store", "date"]).groupBy("store").agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.covar_pop("x", "y").alias("_cov"),
+        F.stddev_pop("x").alias("_sx"),
+        F.stddev_pop("y").alias("_sy"),
+    )
+    corr = F.when((F.col("n_weeks") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+    return g.select("store", "n_weeks", corr.alias("correlation"))

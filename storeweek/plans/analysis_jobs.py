@@ -109,3 +109,11 @@ def weekly_sales_model(spark: SparkSession, folder: str) -> DataFrame:
     s = inputs.sales(spark, folder)
     f = inputs.features(spark, folder)
     return learning.weekly_sales_model(reports.sales_with_features(s, f), inputs.stores(spark, folder))
+
+
+def dept_offer_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.dept_offer_lift(inputs.sales(spark, folder), inputs.features(spark, folder))
+
+
+def fuel_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fuel_sales_correlation(inputs.sales(spark, folder), inputs.features(spark, folder))
