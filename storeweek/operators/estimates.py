@@ -37,10 +37,22 @@ def approx_stores_per_dept(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     )
 
 
+SAMPLE_SCALE = 1_000_000
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with probability ``fraction``, decided by a seeded hash of
+    the row's own values rather than by its position, so a task rerun after an
+    executor loss keeps exactly the same rows."""
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(SAMPLE_SCALE))
+    return df.where(h < F.lit(int(round(fraction * SAMPLE_SCALE))))
+
+
 def sampled_total_sales(sales: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Yearly chain-wide sales estimated from a uniform Bernoulli sample of rows."""
+    """Yearly chain-wide sales estimated from a uniform one-in-1/fraction sample of
+    clean rows (whole-row distinct, so every row has its own hash)."""
     s = sales.where(F.col("date").isNotNull() & F.col("weekly_sales").isNotNull())
-    kept = s.sample(withReplacement=False, fraction=fraction, seed=seed)
+    kept = sample_rows(s, fraction, seed)
     return kept.groupBy(F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_sampled"),
         (F.sum("weekly_sales").cast("double") / F.lit(fraction)).alias("est_total"),
