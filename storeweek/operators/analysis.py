@@ -348,3 +348,43 @@ def fuel_sales_correlation(sales: DataFrame, features: DataFrame) -> DataFrame:
     )
     corr = F.when((F.col("n_weeks") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
     return g.select("store", "n_weeks", corr.alias("correlation"))
+
+
+def dept_yoy_growth(sales: DataFrame) -> DataFrame:
+    """Each department's chain-wide yearly total against the year before."""
+    y = (
+        sales.where(_not_null("dept", "date"))
+        .groupBy("dept", F.year("date").alias("year"))
+        .agg(F.sum("weekly_sales").alias("total_sales"))
+    )
+    prev = Window.partitionBy("dept").orderBy("year").rangeBetween(-1, -1)
+    out = y.withColumn("prev_total", F.max("total_sales").over(prev))
+    return out.withColumn("growth", safe_ratio(F.col("total_sales"), F.col("prev_total")) - 1)
+
+
+def holiday_week_calendar(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Per week: how many stores report it, and the share of stores whose sales
+    rows and whose features rows flag it a holiday week (a store flags a week
+    when any of its rows does)."""
+    s = (
+        sales.where(_not_null("store", "date"))
+        .groupBy("date", "store")
+        .agg(F.max("isholiday").alias("flag"))
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("sales_stores"), F.sum("flag").alias("_sf"))
+    )
+    f = (
+        features.where(_not_null("store", "date"))
+        .groupBy("date", "store")
+        .agg(F.max("isholiday").alias("flag"))
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("feature_stores"), F.sum("flag").alias("_ff"))
+    )
+    out = s.join(f, "date", "full")
+    return out.select(
+        "date",
+        F.coalesce("sales_stores", F.lit(0)).alias("sales_stores"),
+        F.coalesce("feature_stores", F.lit(0)).alias("feature_stores"),
+        safe_ratio(F.col("_sf"), F.col("sales_stores")).alias("sales_holiday_share"),
+        safe_ratio(F.col("_ff"), F.col("feature_stores")).alias("features_holiday_share"),
+    )

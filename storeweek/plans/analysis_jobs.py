@@ -117,3 +117,11 @@ def dept_offer_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuel_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.fuel_sales_correlation(inputs.sales(spark, folder), inputs.features(spark, folder))
+
+
+def dept_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.dept_yoy_growth(inputs.sales(spark, folder))
+
+
+def holiday_week_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.holiday_week_calendar(inputs.sales(spark, folder), inputs.features(spark, folder))
