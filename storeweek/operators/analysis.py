@@ -175,12 +175,27 @@ def sales_per_square_foot(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def top_store_depts(sales: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` store-department pairs with the highest all-time sales.
 
-    ``orderBy(...).limit(n)`` runs as a per-partition top-n followed by a
-    merge of n rows per partition; positions are numbered on those n rows.
+    ``orderBy(...).limit(n)`` runs as a per-partition top-n followed by a merge
+    of n rows per partition. The kept rows (at most ``n``) are then numbered by
+    sorting them as one array on a key that encodes the same order: total
+    descending with nulls last, then store and dept ascending with nulls first.
     """
     order = [F.desc_nulls_last("total_sales"), F.asc_nulls_first("store"), F.asc_nulls_first("dept")]
     top = store_dept_base(sales).orderBy(*order).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int"))
+    key = F.struct(
+        F.col("total_sales").isNull().alias("k0"),
+        (-F.col("total_sales")).alias("k1"),
+        F.col("store").alias("k2"),
+        F.col("dept").alias("k3"),
+        F.col("total_sales").alias("total"),
+    )
+    ranked = top.agg(F.sort_array(F.collect_list(key)).alias("rows")).select(F.posexplode("rows").alias("i", "r"))
+    return ranked.select(
+        F.col("r.k2").alias("store"),
+        F.col("r.k3").alias("dept"),
+        F.col("r.total").alias("total_sales"),
+        (F.col("i") + 1).cast("int").alias("position"),
+    )
 
 
 def markdown_monthly_totals(features: DataFrame) -> DataFrame:
