@@ -56,13 +56,32 @@ def store_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     kk = max(1, min(k, n))
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(feats)
     if kk == 1:
-        out = feats.withColumn("segment", F.lit(0))
-    else:
-        model = KMeans(k=kk, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="p").fit(vec)
+        return feats.withColumn("segment", F.lit(0))
+    out = None
+    for attempt in range(5):
+        model = KMeans(k=kk, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="p").fit(vec)
         out = model.transform(vec).select("store", "x1", "x2", F.col("p").cast("int").alias("segment"))
+        if is_fixed_point(out, kk):
+            break
     return out
 
 
+def is_fixed_point(segments: DataFrame, k: int, tol: float = 1e-9) -> bool:
+    """All ``k`` segments are non-empty and every store is no farther from its
+    segment's mean than from any other segment's mean (within ``tol``)."""
+    centres = segments.groupBy("segment").agg(F.avg("x1").alias("c1"), F.avg("x2").alias("c2")).collect()
+    if len(centres) != k:
+        return False
+    own = segments.join(
+        segments.sparkSession.createDataFrame([(r["segment"], r["c1"], r["c2"]) for r in centres], "segment int, c1 double, c2 double"),
+        "segment",
+    )
+    dist = lambda c1, c2: F.sqrt((F.col("x1") - F.lit(c1)) ** 2 + (F.col("x2") - F.lit(c2)) ** 2)
+    nearest = F.least(*[dist(r["c1"], r["c2"]) for r in centres])
+    own_dist = F.sqrt((F.col("x1") - F.col("c1")) ** 2 + (F.col("x2") - F.col("c2")) ** 2)
+    return own.where(own_dist > nearest + F.lit(tol)).limit(1).count() == 0
+
+
 # ---------------------------------------------------------------- weekly sales model
 def model_rows(sales_features: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows with a known amount, with store type and size and the ISO week of year."""
