@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeweek.functions import normalize_flag, parse_amount, parse_date, parse_int, parse_measure
-from storeweek.schemas import FEATURE_FIELDS, SALES_FIELDS
 
 
 def typed_sales_columns(df: DataFrame) -> list[Column]:
@@ -28,7 +27,7 @@ def typed_sales_columns(df: DataFrame) -> list[Column]:
 
 
 def _date_or_parse(name: str, df: DataFrame) -> Column:
-    # A typed date column renders as ISO text, which the parser accepts.
+    # An already typed date column passes through unchanged.
     if dict(df.dtypes).get(name) == "date":
         return F.col(name)
     return parse_date(F.col(name))
@@ -102,6 +101,3 @@ def clean_stores(raw: DataFrame) -> DataFrame:
     latest = typed.groupBy("store").agg(F.max(F.struct("updated_at", "type", "size")).alias("r"))
     return latest.select("store", "r.type", "r.size", "r.updated_at")
 
-
-SALES_TEXT_FIELDS = SALES_FIELDS
-FEATURE_TEXT_FIELDS = FEATURE_FIELDS

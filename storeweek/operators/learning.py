@@ -97,7 +97,11 @@ def model_rows(sales_features: DataFrame, stores: DataFrame) -> DataFrame:
 def fit_weekly_sales_model(train: DataFrame):
     """A multiplicative model: store-department level x department seasonal ratio
     by ISO week (which also carries the holiday weeks) x store growth in the
-    latest training year. Returns the small fitted tables."""
+    latest training year. Returns the small fitted tables.
+
+    Further factors on the residual (department x holiday flag, department x
+    promotion week, store type x week) were tried and raised the held-out
+    error, so the model keeps to these three."""
     global_mean = train.agg(F.avg("y")).first()[0] or 0.0
     level_sd = train.groupBy("store", "dept").agg(F.avg("y").alias("l_sd"))
     level_d = train.groupBy("dept").agg(F.avg("y").alias("l_d"))

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeweek.operators import clean
+from storeweek.schemas import SALES_FIELDS
 from storeweek.plans import inputs
 from storeweek.session import scratch_root
 from storeweek.sources import feeds, landing, warehouse
@@ -55,7 +55,7 @@ def write_sales_by_year(spark: SparkSession, sales: DataFrame, database: str, ta
     date goes to the null-year partition), and return it read back."""
     warehouse.ensure_database(spark, database)
     warehouse.replace_table(sales.withColumn("year", F.year("date")), database, table, partition_by=("year",))
-    return warehouse.read_table(spark, database, table).select(*clean.SALES_TEXT_FIELDS, F.col("year").cast("int"))
+    return warehouse.read_table(spark, database, table).select(*SALES_FIELDS, F.col("year").cast("int"))
 
 
 def sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
