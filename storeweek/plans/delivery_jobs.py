@@ -14,3 +14,23 @@ def upsert_sales_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.sales_corrections(inputs.typed_sales_lines(spark, folder))
+
+
+def merge_delivery(spark: SparkSession, lines: DataFrame, current_root: str) -> DataFrame:
+    """Merge a delivery of landed sales lines into the current sales table kept
+    under ``current_root`` and return the new current rows.
+
+    The merged table is written as a new version; readers keep seeing the
+    previous version until the new one is complete, so a failed batch leaves
+    the earlier rows in place.
+    """
+    from storeweek.operators import clean
+    from storeweek.streaming import tables
+    from storeweek.streaming.ingest import LATEST_SCHEMA
+
+    versions = tables.committed_versions(spark, current_root)
+    current = tables.read_current(spark, current_root, LATEST_SCHEMA)
+    typed = clean.type_sales_lines(lines, keep=("file_path", "line_no", "arrived_at"))
+    version = (versions[-1] + 1) if versions else 0
+    tables.write_version(deliveries.merge_latest(current, typed), current_root, version)
+    return deliveries.current_view(tables.read_current(spark, current_root, LATEST_SCHEMA))

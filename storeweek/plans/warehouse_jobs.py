@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeweek.operators import clean
 from storeweek.schemas import SALES_FIELDS
 from storeweek.plans import inputs
 from storeweek.session import scratch_root
@@ -60,3 +61,20 @@ def write_sales_by_year(spark: SparkSession, sales: DataFrame, database: str, ta
 
 def sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return write_sales_by_year(spark, inputs.sales(spark, folder), run_database(spark, "sales"))
+
+
+def clean_sales_files(spark: SparkSession, landing: str, target: str, single_file: bool = False) -> None:
+    """Clean every sales CSV file of a landing folder (header row, all text) and
+    write the clean rows as CSV with ISO dates to ``target``, in one file on request."""
+    from storeweek.sources.csv import scan_csv_raw, sink_csv
+
+    sink_csv(clean.clean_sales(scan_csv_raw(spark, landing, SALES_FIELDS)), target, single_file=single_file)
+
+
+def clean_features_files(spark: SparkSession, landing: str, database: str, table: str = "features_data") -> DataFrame:
+    """Clean every feature CSV file of a landing folder into the warehouse
+    features table (created database, replaced table) and return ten rows of it."""
+    from storeweek.schemas import FEATURE_FIELDS
+    from storeweek.sources.csv import scan_csv_raw
+
+    return publish_features(spark, clean.clean_features(scan_csv_raw(spark, landing, FEATURE_FIELDS)), database, table)

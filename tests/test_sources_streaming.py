@@ -131,3 +131,31 @@ def test_merge_latest_is_order_free_and_replay_safe(spark, lines):
     b = deliveries.merge_latest(deliveries.merge_latest(deliveries.latest_sales(early), late), late)
     assert_same_bag(spark_rows(a), spark_rows(b))
     assert_same_bag(spark_rows(a), spark_rows(deliveries.latest_sales(typed)))
+
+
+def test_clean_sales_files_to_one_csv(spark, lines):
+    import os
+
+    from storeweek.plans.warehouse_jobs import clean_sales_files
+    from storeweek.sources.csv import scan_csv_raw
+
+    root = tempfile.mkdtemp(prefix="storeweek-files-")
+    # landing files carry the feed's five-column header
+    lines.select(*SALES_FIELDS).write.option("header", True).option("escape", '"').csv(f"{root}/landing")
+    clean_sales_files(spark, f"{root}/landing", f"{root}/clean", single_file=True)
+    assert len([p for p in os.listdir(f"{root}/clean") if p.endswith(".csv")]) == 1
+    back = clean.clean_sales(scan_csv_raw(spark, f"{root}/clean", SALES_FIELDS))
+    assert_same_bag(spark_rows(back), spark_rows(clean.clean_sales(lines)))
+
+
+def test_merge_delivery_versions_and_replays(spark, lines):
+    from storeweek.plans.delivery_jobs import merge_delivery
+
+    root = tempfile.mkdtemp(prefix="storeweek-current-")
+    early = lines.where(F.col("arrived_at") <= T0 + dt.timedelta(days=30))
+    late = lines.where(F.col("arrived_at") > T0 + dt.timedelta(days=30))
+    merge_delivery(spark, late, f"{root}/current")
+    merge_delivery(spark, early, f"{root}/current")
+    got = merge_delivery(spark, late, f"{root}/current")
+    typed = clean.type_sales_lines(lines, keep=("file_path", "line_no", "arrived_at"))
+    assert_same_bag(spark_rows(got), spark_rows(deliveries.current_view(deliveries.latest_sales(typed))))
