@@ -1,10 +1,10 @@
 """Data quality: line validation with quarantine reasons, warehouse checks,
 delivery audits and consistency between the feeds.
 
-Counting checks run as conditional aggregates (``count_if``) in one pass per
-table; existence checks are anti-joins against key sets that are first
-reduced to distinct keys, so the probe side of each join is as small as it
-can be.
+Counting checks run as conditional aggregates in one pass per table.
+Existence checks compare key sets that are first reduced to distinct keys
+(flags from left joins in the quality report, anti-joins in the listings),
+so each join sees as few rows as it can.
 """
 
 from __future__ import annotations
@@ -90,78 +90,73 @@ def validate_features_rows(lines: DataFrame) -> DataFrame:
 def _unpivot(table: str, counts: DataFrame) -> DataFrame:
     names = counts.columns
     stack = F.expr(
-        f"stack({len(names)}, " + ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names) + ") AS (check_name, n_rows)"
+        f"stack({len(names)}, "
+        + ", ".join(f"'{n}', CAST(coalesce(`{n}`, 0) AS BIGINT)" for n in names)
+        + ") AS (check_name, n_rows)"
     )
     return counts.select(F.lit(table).alias("table_name"), stack)
 
 
-def _sum_or_zero(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias(alias))
-
-
 def data_quality_report(sales: DataFrame, features: DataFrame, stores: DataFrame, raw_stores: DataFrame) -> DataFrame:
-    """One count per (table, check), every check present even at 0."""
-    store_keys = stores.select("store").distinct()
-    feature_keys = features.where(_not_null("store", "date")).select("store", "date").distinct()
-
-    s_counts = sales.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("store").isNull()).alias("null_store"),
-        F.count_if(F.col("dept").isNull()).alias("null_dept"),
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-        F.count_if(F.col("weekly_sales").isNull()).alias("null_weekly_sales"),
-        F.count_if(F.col("weekly_sales") < 0).alias("negative_sales"),
-    )
-    s_dup = _sum_or_zero(
-        sales.where(_not_null("store", "dept", "date"))
-        .groupBy("store", "dept", "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2),
-        "n",
-        "duplicate_key",
-    )
-    s_orphan = _sum_or_zero(
-        sales.where(F.col("store").isNotNull()).groupBy("store").agg(F.count(F.lit(1)).alias("n")).join(store_keys, "store", "left_anti"),
-        "n",
-        "orphan_store",
+    """One count per (table, check), every check present even at 0.
+
+    Each table is checked in one pass. Sales are counted per (store, dept, week),
+    then rolled up to store-weeks; the distinct store keys and features keys
+    are joined on as flags (left joins on distinct keys, so no row multiplies),
+    and every check is a conditional sum of one final aggregate. Features are
+    counted per store-week the same way.
+    """
+    known = stores.select("store").distinct().withColumn("_known", F.lit(True))
+    fk = features.groupBy("store", "date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("fuel_price").isNull()).alias("n_null_fuel"),
+        F.count_if(F.col("cpi").isNull() | (F.col("cpi") == 0)).alias("n_null_cpi"),
+        F.count_if(F.col("unemployment").isNull()).alias("n_null_unemployment"),
+        F.count_if(total_markdown() < 0).alias("n_negative_markdown"),
     )
-    s_nofeat = _sum_or_zero(
-        sales.where(_not_null("store", "date"))
-        .groupBy("store", "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(feature_keys, ["store", "date"], "left_anti"),
-        "n",
-        "no_features",
+    feature_keys = fk.where(_not_null("store", "date")).select("store", "date", F.lit(True).alias("_has_f"))
+
+    per_key = sales.groupBy("store", "dept", "date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("weekly_sales").isNull()).alias("n_null_amount"),
+        F.count_if(F.col("weekly_sales") < 0).alias("n_negative"),
     )
-    f_counts = features.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-        F.count_if(F.col("fuel_price").isNull()).alias("null_fuel_price"),
-        F.count_if(F.col("cpi").isNull() | (F.col("cpi") == 0)).alias("null_or_zero_cpi"),
-        F.count_if(F.col("unemployment").isNull()).alias("null_unemployment"),
-        F.count_if(total_markdown() < 0).alias("negative_markdown"),
+    per_week = per_key.groupBy("store", "date").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("dept").isNull(), F.col("n"))).alias("n_null_dept"),
+        F.sum(F.when(F.col("dept").isNotNull() & (F.col("n") >= 2), F.col("n"))).alias("n_dup"),
+        F.sum("n_null_amount").alias("n_null_amount"),
+        F.sum("n_negative").alias("n_negative"),
     )
-    f_dup = _sum_or_zero(
-        features.where(_not_null("store", "date")).groupBy("store", "date").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2),
-        "n",
-        "duplicate_key",
+    s = per_week.join(feature_keys, ["store", "date"], "left").join(known, "store", "left")
+    has_store = F.col("store").isNotNull()
+    s_counts = s.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~has_store, F.col("n"))).alias("null_store"),
+        F.sum("n_null_dept").alias("null_dept"),
+        F.sum(F.when(F.col("date").isNull(), F.col("n"))).alias("null_date"),
+        F.sum("n_null_amount").alias("null_weekly_sales"),
+        F.sum(F.when(_not_null("store", "date"), F.col("n_dup"))).alias("duplicate_key"),
+        F.sum(F.when(has_store & F.col("_known").isNull(), F.col("n"))).alias("orphan_store"),
+        F.sum("n_negative").alias("negative_sales"),
+        F.sum(F.when(_not_null("store", "date") & F.col("_has_f").isNull(), F.col("n"))).alias("no_features"),
     )
-    f_orphan = _sum_or_zero(
-        features.where(F.col("store").isNotNull()).groupBy("store").agg(F.count(F.lit(1)).alias("n")).join(store_keys, "store", "left_anti"),
-        "n",
-        "orphan_store",
+    f = fk.join(known, "store", "left")
+    f_counts = f.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("date").isNull(), F.col("n"))).alias("null_date"),
+        F.sum("n_null_fuel").alias("null_fuel_price"),
+        F.sum("n_null_cpi").alias("null_or_zero_cpi"),
+        F.sum("n_null_unemployment").alias("null_unemployment"),
+        F.sum(F.when(_not_null("store", "date") & (F.col("n") >= 2), F.col("n"))).alias("duplicate_key"),
+        F.sum(F.when(has_store & F.col("_known").isNull(), F.col("n"))).alias("orphan_store"),
+        F.sum("n_negative_markdown").alias("negative_markdown"),
     )
     t_counts = stores.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("type").isNull()).alias("null_type"))
     t_raw = raw_stores.agg(F.count(F.lit(1)).alias("raw_rows"))
-
     parts = [
         _unpivot("sales", s_counts),
-        _unpivot("sales", s_dup),
-        _unpivot("sales", s_orphan),
-        _unpivot("sales", s_nofeat),
         _unpivot("features", f_counts),
-        _unpivot("features", f_dup),
-        _unpivot("features", f_orphan),
         _unpivot("stores", t_counts),
         _unpivot("stores", t_raw),
     ]

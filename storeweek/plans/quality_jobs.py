@@ -19,11 +19,9 @@ def validate_features_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The checks read clean sales and features several times each, so the
-    clean inputs are kept (memory and disk) instead of being cleaned per check."""
     return quality.data_quality_report(
-        inputs.sales(spark, folder).persist(),
-        inputs.features(spark, folder).persist(),
+        inputs.sales(spark, folder),
+        inputs.features(spark, folder),
         inputs.stores(spark, folder),
         feeds.store_master(spark, folder),
     )
