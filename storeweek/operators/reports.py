@@ -278,17 +278,32 @@ def weekly_cheapest_fuel_store(features: DataFrame) -> DataFrame:
 
 
 def offer_comparison(sales: DataFrame, features: DataFrame) -> DataFrame:
-    """Weeks and mean store-week sales with and without offers, and the lift, per store."""
-    w = _offer_weeks(sales, features, lambda tm: tm > 0).select("store", "total", F.lit(True).alias("offer"))
-    n = _offer_weeks(sales, features, lambda tm: tm == 0).select("store", "total", F.lit(False).alias("offer"))
-    both = w.unionByName(n)
-    t_with = F.when(F.col("offer"), F.col("total"))
-    t_without = F.when(~F.col("offer"), F.col("total"))
-    out = both.groupBy("store").agg(
-        F.count_if(F.col("offer")).alias("weeks_with"),
-        F.count_if(~F.col("offer")).alias("weeks_without"),
-        money_mean(t_with).alias("avg_with"),
-        money_mean(t_without).alias("avg_without"),
+    """Weeks and mean store-week sales with and without offers, and the lift, per store.
+
+    One join of store-week sales totals with per-store-week counts of offer
+    and no-offer features rows gives both sides at once; a store-week's total
+    over its pairs is its sales total times the number of such rows.
+    """
+    tm = total_markdown()
+    f = (
+        features.where(F.col("store").isNotNull() & F.col("date").isNotNull())
+        .groupBy("store", "date")
+        .agg(F.count_if(tm > 0).alias("k_with"), F.count_if(tm == 0).alias("k_without"))
+        .where((F.col("k_with") > 0) | (F.col("k_without") > 0))
+    )
+    s = (
+        sales.where(F.col("store").isNotNull() & F.col("date").isNotNull())
+        .groupBy("store", "date")
+        .agg(F.sum("weekly_sales").alias("s"))
+    )
+    j = s.join(f, STORE_WEEK)
+    total_with = F.when(F.col("k_with") > 0, (F.col("s") * F.col("k_with")).cast("decimal(28,2)"))
+    total_without = F.when(F.col("k_without") > 0, (F.col("s") * F.col("k_without")).cast("decimal(28,2)"))
+    out = j.groupBy("store").agg(
+        F.count_if(F.col("k_with") > 0).alias("weeks_with"),
+        F.count_if(F.col("k_without") > 0).alias("weeks_without"),
+        money_mean(total_with).alias("avg_with"),
+        money_mean(total_without).alias("avg_without"),
     )
     return out.withColumn("lift", safe_ratio(F.col("avg_with"), F.col("avg_without")) - 1)
 
