@@ -22,15 +22,16 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer splits than cores.
+    """Spread a scan over the cluster when the feed has fewer files than cores.
 
     Typing landed lines is the costliest per-row work of every job. A large
-    feed arrives as many files and row groups, so its scan is already wide
-    and this returns it unchanged; a feed packed into one or two row groups
-    would otherwise be parsed by one or two tasks.
+    feed arrives as many files, so its scan is already wide and this returns
+    it unchanged; a feed packed into one file (often one row group) would
+    otherwise be parsed by one or two tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    # The file listing answers this without planning a job.
+    if len(df.inputFiles()) < cores:
         # Hashing the line's identity is deterministic on retry and needs no sort.
         return df.repartition(cores, "file_path", "line_no")
     return df
