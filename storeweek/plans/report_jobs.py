@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeweek.operators import reports
 from storeweek.plans import inputs
-from storeweek.sources import feeds
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +106,3 @@ def dept_sales_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def dept_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dept_performance(inputs.sales(spark, folder))
-
-
-def store_master_as_is(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw store dimension, for jobs that copy it unchanged."""
-    return feeds.store_master(spark, folder)
-
-
