@@ -159,3 +159,34 @@ def test_merge_delivery_versions_and_replays(spark, lines):
     got = merge_delivery(spark, late, f"{root}/current")
     typed = clean.type_sales_lines(lines, keep=("file_path", "line_no", "arrived_at"))
     assert_same_bag(spark_rows(got), spark_rows(deliveries.current_view(deliveries.latest_sales(typed))))
+
+
+def test_dedup_by_arrival_drops_only_copies_within_the_delay(spark):
+    root = tempfile.mkdtemp(prefix="storeweek-dedup-")
+    base = ("landing/sales/x.csv", 2, "1", "7", "05/01/2024", "10.00", "False")
+    other = ("landing/sales/y.csv", 2, "2", "7", "12/01/2024", "20.00", "False")
+    deliveries_in_order = [
+        [base + (T0,)],
+        [("landing/sales/resent/x.csv",) + base[1:] + (T0 + dt.timedelta(days=2),)],  # copy within 7 days
+        [other + (T0 + dt.timedelta(days=30),)],  # moves the watermark past the first copy's state
+        [("landing/sales/late/x.csv",) + base[1:] + (T0 + dt.timedelta(days=31),)],  # copy long after
+    ]
+    for i, rows in enumerate(deliveries_in_order):
+        write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
+        ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", "7 days", 1)
+    got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/out")
+    counts = {r["store"]: r["n"] for r in got.groupBy("store").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {1: 2, 2: 1}
+
+
+def test_inferred_csv_read_treats_na_as_null(spark):
+    import os
+
+    from storeweek.sources.csv import scan_csv_inferred
+
+    root = tempfile.mkdtemp(prefix="storeweek-infer-")
+    with open(os.path.join(root, "f.csv"), "w") as fh:
+        fh.write("Store,CPI\n1,211.5\n2,NA\n")
+    df = scan_csv_inferred(spark, root)
+    assert dict(df.dtypes)["CPI"] == "double"
+    assert sorted((r["Store"], r["CPI"]) for r in df.collect()) == [(1, 211.5), (2, None)]
