@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m storeweek JOB FEEDS_FOLDER [--out PATH] [--format parquet|csv] [--show N]
+    python -m storeweek JOB FEEDS_FOLDER [--out PATH [--overwrite]] [--format parquet|csv] [--show N]
 
 JOB is the name of a job in ``storeweek.plans`` (for example ``customer_visits``,
 ``data_quality_report`` or ``full_refresh``). With ``--out`` the whole result is
@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing output path")
     args = parser.parse_args(argv)
 
     job = job_by_name(args.job)
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     df = job(spark, args.feeds)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite" if args.overwrite else "errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

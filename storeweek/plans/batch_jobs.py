@@ -74,12 +74,14 @@ def as_long(results: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish(results: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Save every result as its own dataset under ``root``; returns name -> path."""
+def publish(results: dict[str, DataFrame], root: str, fmt: str = "parquet", mode: str = "errorifexists") -> dict[str, str]:
+    """Save every result as its own dataset under ``root``; returns name -> path.
+
+    Existing datasets are refused unless ``mode="overwrite"``."""
     paths = {}
     for name, df in results.items():
         path = f"{root.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode(mode)
         if fmt == "csv":
             writer.option("header", True).csv(path)
         else:

@@ -50,6 +50,7 @@ def landing_manifest(listing: DataFrame, *line_tables: DataFrame, suffix: str =
     )
 
 
-def write_gathered(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write gathered lines as one Parquet dataset."""
+def write_gathered(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write gathered lines as one Parquet dataset (an existing path is refused unless
+    ``mode="overwrite"``)."""
     lines.write.mode(mode).parquet(path)
