@@ -54,3 +54,35 @@ def write_gathered(lines: DataFrame, path: str, mode: str = "errorifexists") ->
     """Write gathered lines as one Parquet dataset (an existing path is refused unless
     ``mode="overwrite"``)."""
     lines.write.mode(mode).parquet(path)
+
+
+def ingest_landing_files(spark, root: str, target: str, fields=SALES_FIELDS, pattern: str = "*.csv") -> DataFrame:
+    """Gather every CSV file under ``root`` (any depth, names matching ``pattern``)
+    into one Parquet dataset at ``target``, keeping each line's source file, and
+    return it read back."""
+    from storeweek.sources.csv import scan_csv_raw
+
+    write_gathered(scan_csv_raw(spark, root, fields, pattern=pattern), target)
+    return spark.read.parquet(target)
+
+
+def file_manifest(spark, root: str, fields=SALES_FIELDS, pattern: str = "*.csv") -> DataFrame:
+    """Every file under ``root`` matching ``pattern`` with its size, modification
+    time and number of data lines (0 for header-only files).
+
+    The listing comes from the ``binaryFile`` source without its content column,
+    so no file body is read for it; lines are counted by the CSV reader per file.
+    """
+    from storeweek.sources.csv import scan_csv_raw
+
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+    counts = scan_csv_raw(spark, root, fields, pattern=pattern).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
+    return listing.join(counts, listing["path"] == counts["file_path"], "left").select(
+        "path", "size_bytes", "modified_at", F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines")
+    )

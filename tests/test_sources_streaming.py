@@ -190,3 +190,27 @@ def test_inferred_csv_read_treats_na_as_null(spark):
     df = scan_csv_inferred(spark, root)
     assert dict(df.dtypes)["CPI"] == "double"
     assert sorted((r["Store"], r["CPI"]) for r in df.collect()) == [(1, 211.5), (2, None)]
+
+
+def test_landing_files_ingest_and_manifest(spark):
+    import os
+
+    from storeweek.sources.landing import file_manifest, ingest_landing_files
+
+    root = tempfile.mkdtemp(prefix="storeweek-tree-")
+    files = {
+        "2024/w1/a.csv": "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,7,05/01/2024,10.00,False\n2,7,05/01/2024,5.00,False\n",
+        "resent/w1/a.csv": "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,7,05/01/2024,10.00,False\n",
+        "2024/w2/empty.csv": "Store,Dept,Date,Weekly_Sales,IsHoliday\n",
+        "2024/w2/b.csv.tmp": "Store,Dept\n1,",
+        "manifest.json": "{}",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)) or root, exist_ok=True)
+        with open(os.path.join(root, rel), "w") as fh:
+            fh.write(text)
+    gathered = ingest_landing_files(spark, f"{root}", f"{tempfile.mkdtemp(prefix='storeweek-gathered-')}/lines")
+    assert gathered.count() == 3
+    assert gathered.select("file_path").distinct().count() == 2
+    manifest = {os.path.relpath(r["path"].replace("file:", ""), root): r["n_lines"] for r in file_manifest(spark, root).collect()}
+    assert manifest == {"2024/w1/a.csv": 2, "resent/w1/a.csv": 1, "2024/w2/empty.csv": 0}
