@@ -26,3 +26,17 @@ def stores(spark: SparkSession, folder: str) -> DataFrame:
 def typed_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed sales line typed as in cleaning, with its lineage kept."""
     return clean.type_sales_lines(feeds.sales_feed(spark, folder), keep=("file_path", "line_no", "arrived_at"))
+
+
+def register_views(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Register the clean tables as temporary views (``sales_data``,
+    ``features_data``, ``store_data``) for SQL users; returns the view names.
+
+    Views are lazy: each query that uses one cleans its feed as part of its plan.
+    """
+    views = {"sales_data": sales(spark, folder), "features_data": features(spark, folder), "store_data": stores(spark, folder)}
+    names = []
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -118,3 +118,13 @@ def test_time_rules_do_not_depend_on_session_time_zone(spark):
             assert_same_bag(elsewhere, rows, n)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_clean_tables_as_sql_views(spark):
+    names = inputs.register_views(spark, data_dir("sf0.001"), prefix="t_")
+    assert names == ["t_sales_data", "t_features_data", "t_store_data"]
+    n = spark.sql(
+        "SELECT COUNT(*) FROM t_sales_data s JOIN t_store_data t ON s.store = t.store WHERE t.type = 'B'"
+    ).first()[0]
+    assert n >= 0
+    assert spark.sql("SELECT COUNT(*) FROM t_sales_data").first()[0] == inputs.sales(spark, data_dir("sf0.001")).count()
