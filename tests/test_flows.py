@@ -128,3 +128,21 @@ def test_clean_tables_as_sql_views(spark):
     ).first()[0]
     assert n >= 0
     assert spark.sql("SELECT COUNT(*) FROM t_sales_data").first()[0] == inputs.sales(spark, data_dir("sf0.001")).count()
+
+
+def test_report_batch_and_published_reports_hold_every_result(spark):
+    folder = data_dir("sf0.001")
+    s, f, t = inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)
+    weekly = {name: df.count() for name, df in batch_jobs.weekly_report(s, f, t).items()}
+    questions = {name: df.count() for name, df in batch_jobs.business_questions(s, f, t).items()}
+
+    def counts(df):
+        return {r["report"]: r["n"] for r in df.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    batch = counts(batch_jobs.retail_report_batch(spark, folder))
+    assert {k: batch.get(k, 0) for k in weekly} == weekly
+    assert set(batch) <= set(weekly)
+    published = counts(batch_jobs.publish_reports(spark, folder))
+    expected = {**weekly, **questions}
+    assert {k: published.get(k, 0) for k in expected} == expected
+    spark.catalog.clearCache()
