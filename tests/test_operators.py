@@ -47,3 +47,26 @@ def test_weekly_winner_ties_and_null_totals(spark):
     got = [tuple(r) for r in reports.weekly_top_store(sales).collect()]
     # 10 = 4 + 6: store 2 wins the tie; a null total ranks below a negative one
     assert got == [(d1, 2, decimal.Decimal("10.00")), (d2, 5, decimal.Decimal("-1.00"))]
+
+
+def test_week_gaps_on_and_off_the_weekly_grid(spark):
+    from storeweek.operators import analysis
+
+    d = dt.date(2024, 1, 5)
+    rows = [
+        # store 1, dept 1: weeks 0, 1 and 4 -> two missing weeks
+        (1, 1, d, decimal.Decimal("1.00")),
+        (1, 1, d + dt.timedelta(days=7), decimal.Decimal("1.00")),
+        (1, 1, d + dt.timedelta(days=28), decimal.Decimal("1.00")),
+        (1, 1, d + dt.timedelta(days=28), decimal.Decimal("2.00")),
+        # store 1, dept 2: a date three days off the grid -> undefined
+        (1, 2, d, decimal.Decimal("1.00")),
+        (1, 2, d + dt.timedelta(days=10), decimal.Decimal("1.00")),
+        # a single week
+        (2, 1, d, None),
+    ]
+    sales = spark.createDataFrame(rows, "store bigint, dept int, date date, weekly_sales decimal(18,2)").withColumn(
+        "isholiday", F.lit(0)
+    )
+    got = {(r["store"], r["dept"]): (r["n_weeks"], r["n_missing"]) for r in analysis.store_dept_week_gaps(sales).collect()}
+    assert got == {(1, 1): (3, 2), (1, 2): (2, None), (2, 1): (1, 0)}
