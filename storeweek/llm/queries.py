@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeweek.llm.class_lm import score_texts, train_class_model
 from storeweek.llm.decontamination import contaminated, mark_benchmark_passages
 from storeweek.llm.embedding_links import link_embeddings
 from storeweek.llm.language_id import identify_languages, train_language_model
@@ -104,3 +105,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         .where("last")
         .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a class model learned from four of five folds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model, counts = train_class_model(docs.where(~left_out("doc_id", 5, 1)))
+    return score_texts(docs, model, counts).select(
+        "doc_id",
+        left_out("doc_id", 5, 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
