@@ -4,7 +4,9 @@ Two steps find every pair that is similar enough, without comparing all pairs.
 
 1. Candidates. A set is cut by hash range into more parts than two linked sets can have
    differences, so linked sets agree on at least one whole part. Sets that agree on a part are connected; only
-   connected groups go on.
+   connected groups go on. N-grams that many documents share are left out of the parts, or
+   common passages would connect documents that have nothing else in common. Sets made
+   of such n-grams to a large part are cut with them.
 2. Join inside a group. Sets are held in order of size with an index from n-gram to
    sets, in blocks of positions. A block is skipped when no set in it has a fitting size, or when
    all its sets are already connected with the one asked. The overlaps of a set are derived from
@@ -14,6 +16,7 @@ Two steps find every pair that is similar enough, without comparing all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ from storeweek.llm.words import hashed_words, mixed, shingles, slices
 
 STEP = 1.5  # ratio between the size classes
 BLOCK = 512  # positions in an index block
+COMMON = 20  # documents that make an n-gram common
+MOST_COMMON = 1 << 20  # common n-grams that are left out at most; any choice gives the same links
+MANY = 0.3  # share of common n-grams from which a set is cut with them
 
 
 def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -36,7 +42,8 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     and blank texts have none and stay alone. Equal sets are one set from the first step on,
     so copies never form pairs. Sets are known by 64-bit hashes.
     """
-    sets = stored(_hashed_sets(docs, width, percent), "ngram-sets")
+    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, width))
+    sets = stored(_hashed_sets(docs, width, percent, common), "ngram-sets")
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
     parts = sets.select(F.explode("parts").alias("part"), "set_id")
     agreeing = parts.repartition("part").sortWithinPartitions("part").mapInArrow(_chain, "a long, b long")
@@ -62,36 +69,99 @@ def size_class(n: int) -> int:
     return int(np.log(n) / np.log(STEP) + 1e-9)
 
 
+@cache
 def part_count(kind: int, percent: int) -> tuple[int, int]:
     """(parts, spare) for pairs whose smaller set is of size class ``kind``.
 
-    Linked sets differ in fewer n-grams than there are parts, even without ``spare`` of them.
+    Linked sets differ in fewer n-grams than there are parts, even without ``spare`` of them. Few sets
+    have more empty parts than that.
     """
-    largest = int(np.ceil(STEP ** (kind + 1) + 1e-6))
-    differences = largest * (100 - percent) // percent
-    spare = 4 + differences // 16 if differences else 0
+    least = STEP**kind
+    differences = int(np.ceil(least * STEP + 1e-6)) * (100 - percent) // percent
+    if not differences:
+        return 1, 0
+    spare = 0
+    for _ in range(8):
+        empty = (differences + 1 + spare) * np.exp(-least / (differences + 1 + spare))
+        spare = min(int(empty + 2 * empty**0.5) + 1, differences + 3)
     return differences + 1 + spare, spare
 
 
-def part_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of one sorted set, for every size class in which a linked set may be the smaller one."""
-    n, out = len(grams), []
-    if not n:
+def part_hashes(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of one sorted set; two linked sets have at least one of them in common.
+
+    The shares of common n-grams of two linked sets differ by at most 1 - ``percent`` / 100. So the sets between the two limits
+    are cut both ways, and linked sets are cut alike at least once.
+    """
+    if not len(grams):
         return grams
+    usual = _is_in(grams, common)
+    share = usual.mean()
+    out = []
+    if share >= MANY:
+        out += _cut(grams, len(grams), percent, 0)
+    if share <= MANY + 1 - percent / 100 + 1e-9:
+        out += _cut(grams[~usual], len(grams), percent, 1)
+    return np.concatenate(out)
+
+
+def _is_in(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(grams), bool)
+    return common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+
+
+def _cut(grams: np.ndarray, size: int, percent: int, way: int) -> list[np.ndarray]:
+    """The parts for every size class in which a set linked with one of ``size`` may be the smaller one."""
+    out = []
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams))))
-    for kind in range(size_class(-(-n * percent // 100)), size_class(n) + 1):
+    for kind in range(size_class(-(-size * percent // 100)), size_class(size) + 1):
         parts, spare = part_count(kind, percent)
-        edge = (np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)) if parts > 1 else grams[:0]
-        at = np.concatenate(([0], np.searchsorted(grams, edge), [n]))
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+        at = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
         full = at[1:] > at[:-1]
         if (~full).sum() > spare:
             full[:] = True  # the parts agreed on might all be empty
-        number = np.flatnonzero(full).astype(np.uint64)
-        out.append(mixed((sums[at[1:]] - sums[at[:-1]])[full] + (number + np.uint64(kind + 1) * np.uint64(2**40)) * np.uint64(0xD6E8FEB86659FD93)))
-    return np.concatenate(out)
+        number = np.flatnonzero(full).astype(np.uint64) + np.uint64(2 * kind + way + 1) * np.uint64(2**40)
+        out.append(mixed((sums[at[1:]] - sums[at[:-1]])[full] + number * np.uint64(0xD6E8FEB86659FD93)))
+    return out
+
+
+def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
+    """Hashes, sorted, of the n-grams found in ``COMMON`` documents or more, and at most ``MOST_COMMON`` of them.
 
+    Each task counts its own documents and passes on the n-grams that it met more than once.
+    """
 
-def _hashed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, texts in slices(batch.column("text").to_pylist()):
+                held += shingles(*hashed_words(texts), width)
+                size += sum(map(len, held[-len(texts) :]))
+                if size > 1 << 22:
+                    yield repeated(held)
+                    held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        gram, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(gram[n > 1].view(np.int64)), pa.array(n[n > 1])], ["gram", "n"])
+
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    counts = texts.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.least(F.sum("n"), F.lit(100_000)).alias("n")).where(F.col("n") >= COMMON)
+    counts = stored(counts, "common-ngrams")
+    room, least = MOST_COMMON, 100_001
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["n"]
+    return np.sort(counts.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+
+
+def _hashed_sets(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``parts``; a set's parts are given once per task."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +173,7 @@ def _hashed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ids = [int(mixed(mixed(s).sum(dtype=np.uint64, keepdims=True))[0].view(np.int64)) if len(s) else None for s in sets]
                 parts = []
                 for key, s in zip(ids, sets):
-                    parts.append(s[:0] if key in seen else part_hashes(s, percent))
+                    parts.append(s[:0] if key in seen else part_hashes(s, common.value, percent))
                     seen.add(key)
                 offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
