@@ -72,7 +72,7 @@ def train_language_model(docs: DataFrame, label: str, max_documents: int = 20_00
         share = F.when(F.col("lang") == lang, min(1.0, max_documents / len(languages) / counts[lang])).otherwise(share)
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < share * 1_000_000)
     # The sample is bounded, so a fixed number of partial counts reaches the driver.
-    parts = drawn.repartition(8, "doc_id").mapInArrow(_counter(languages), "counts binary").collect()
+    parts = drawn.repartition(8).mapInArrow(_counter(languages), "counts binary").collect()
     total = np.zeros((len(languages), FEATURES)) + sum(np.frombuffer(p.counts, np.float32).reshape(len(languages), -1) for p in parts)
     total += 0.1
     documents = np.array([counts[lang] for lang in languages])

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from storeweek.llm.storage import stored
 from storeweek.llm.words import slices
 
+#: Signs that close a word; no apostrophe, since it may begin a shortened word.
+SIGNS = ".,;:!?\"()[]{}&%$#*|-"
 SWEPT = "item long, size int, is_gap boolean, part int, rank long, sequence long, offset int"
 
 
@@ -30,8 +32,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     A document's ids are those of its text (null: none), then ``end_id``; only documents longer
-    than ``length`` are cut. The tokenizer must never merge across a blank, as
-    word-level vocabularies don't. So each word is encoded once and remembered, up to ``cached_words``.
+    than ``length`` are cut. The tokenizer must ignore case, split letters from
+    other signs and mark word ends with ``</w>``. So each word is encoded once and remembered, up to about ``cached_words``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         held = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -65,17 +67,49 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
+    ends = np.zeros(model.get_vocab_size(), bool)
+    ends[[i for token, i in model.get_vocab().items() if token.endswith("</w>")]] = True
     cache: dict[str, bytes] = {}
+    letters: dict[str, bytes] = {}
+
+    def encode_letters(words: list[str]) -> None:
+        """Encode words of letters together; each gives the ids up to one word end."""
+        ids = np.array(model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        at = np.flatnonzero(ends[ids]) + 1
+        if len(at) == len(words) and at[-1] == len(ids):
+            data, at = ids.tobytes(), (4 * at).tolist()
+            letters.update(zip(words, (data[a:b] for a, b in zip([0, *at], at))))
+        else:
+            for word, found in zip(words, model.encode_batch_fast(words, add_special_tokens=False)):
+                letters[word] = np.array(found.ids, "<u4").tobytes()
+
+    def learn(words: set[str]) -> None:
+        # Closing signs are split from letters in any case, and case never matters.
+        split, cores, signs, other = [], [], [], []
+        for word in words:
+            core = word.rstrip(SIGNS)
+            if core.isalpha():
+                split.append(word)
+                cores.append(core.lower() if core.isascii() else core)
+                signs.append(word[len(core) :])
+            else:
+                other.append(word)
+        if fresh := list(set(cores).difference(letters)):
+            encode_letters(fresh)
+        other += set(signs).difference(cache)
+        for word, found in zip(other, model.encode_batch_fast(other, add_special_tokens=False)):
+            cache[word] = np.array(found.ids, "<u4").tobytes()
+        for word, core, closing in zip(split, cores, signs):
+            cache[word] = letters[core] + cache[closing] if closing else letters[core]
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
         words = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        new = {w for run in words for w in run}.difference(cache)
-        if len(cache) + len(new) > cached_words:
+        every = {w for run in words for w in run}
+        if len(cache) > cached_words:
             cache.clear()
-            new = {w for run in words for w in run}
-        new = list(new)
-        for word, ids in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-            cache[word] = np.array(ids.ids, "<u4").tobytes()
+            letters.clear()
+        if new := every.difference(cache):
+            learn(new)
         for run in words:
             yield b"".join(map(cache.__getitem__, run))
 

@@ -62,7 +62,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
     # The drawn ids are bounded, so the texts stay where they are.
-    sample = texts.join(F.broadcast(drawn), "doc_id").repartition(8, "doc_id")
+    sample = texts.join(F.broadcast(drawn), "doc_id").repartition(8)
     contexts = sum(np.frombuffer(r.total, np.float32) for r in sample.mapInArrow(_count_contexts, "total binary").collect())
     vectors = np.reshape(contexts, (WORDS, SIZE)) if np.ndim(contexts) else np.zeros((WORDS, SIZE), np.float32)
     # Log-damped, so that frequent neighbours don't drown the rest; the index vector tells unseen words apart.
