@@ -25,6 +25,8 @@ from storeweek.llm.words import slices
 
 #: Signs that close a word; no apostrophe, since it may begin a shortened word.
 SIGNS = ".,;:!?\"()[]{}&%$#*|-"
+#: The bytes of Latin-1 characters in UTF-8: ASCII, the lead bytes C2 and C3, and what follows them.
+LATIN = bytes([*range(0xC0), 0xC2, 0xC3])
 SWEPT = "item long, size int, is_gap boolean, part int, rank long, sequence long, offset int"
 
 
@@ -103,7 +105,8 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
             cache[word] = letters[core] + cache[closing] if closing else letters[core]
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        words = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
+        # In Latin-1 texts, lower-casing early changes no id and leaves fewer different words.
+        words = [(t.decode("utf-8", "replace") if t.translate(None, LATIN) else t.decode("utf-8", "replace").lower()).replace("\n", " ").split(" ") for t in texts]
         every = {w for run in words for w in run}
         if len(cache) > cached_words:
             cache.clear()
@@ -116,17 +119,18 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
     return encode
 
 
-def pack(items: DataFrame, capacity: int) -> DataFrame:
+def pack(items: DataFrame, capacity: int, range_rows: int = 250_000) -> DataFrame:
     """Place every row of ``items`` (``item`` long, unique; ``size`` int, 1 to ``capacity``).
 
     Returns ``item``, ``sequence`` and ``offset``. Sequences are filled without holes from offset 0. Enough
     sequences for all sizes together are opened first; if documents remain when no
-    gap fits, more are opened for them. Each round places at least one document.
+    gap fits, more are opened for them. Each round places at least one document. A partition
+    sweeps about ``range_rows`` documents and gaps; larger ranges mean fewer rounds.
     """
     spark = items.sparkSession
     docs = items.where(F.col("size") < capacity).select("item", "size", F.lit(False).alias("is_gap"))
     placed = items.where(F.col("size") == capacity).select("item", (-1 - F.col("item")).alias("sequence"), F.lit(0).alias("offset"))
-    left = docs.agg(F.sum("size")).first()[0] or 0
+    left, n_docs = docs.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("size")).first()
     opened, state = 0, docs
     fresh = True
     while left:
@@ -135,7 +139,9 @@ def pack(items: DataFrame, capacity: int) -> DataFrame:
             gaps = spark.range(opened, opened + more).select(F.col("id").alias("item"), F.lit(capacity).alias("size"), F.lit(True).alias("is_gap"))
             state, opened = state.unionByName(gaps), opened + more
         order = [F.desc("size"), F.desc("is_gap"), F.asc("item")]
-        swept = stored(state.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_sweep(capacity), SWEPT), "pack-sweep")
+        ranges = -(-(n_docs + opened) // range_rows)
+        ranged = state.repartitionByRange(ranges, *order) if ranges > 1 else state.coalesce(1)
+        swept = stored(ranged.sortWithinPartitions(*order).mapInArrow(_sweep(capacity), SWEPT), "pack-sweep")
         parts = (
             swept.where("sequence is null and rank is not null")
             .groupBy("part")
@@ -161,7 +167,7 @@ def pack(items: DataFrame, capacity: int) -> DataFrame:
             waiting = waiting.where("not is_gap").join(taken, "item", "left_anti").select("item", "size", "is_gap").unionByName(gaps)
         placed = placed.unionByName(found)
         state = waiting.select("item", "size", "is_gap").where("size > 0")
-        rest = state.where("not is_gap").agg(F.sum("size")).first()[0] or 0
+        rest, n_docs = state.where("not is_gap").agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("size")).first()
         fresh, left = rest == left, rest
     return placed
 
