@@ -126,10 +126,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def predict(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language number (-1: no letters) and posterior probability."""
     grams, bounds, letters = features(texts)
-    logs = np.zeros((len(grams), len(model.languages)), np.float32)
+    logs = np.zeros((len(grams) + 1, len(model.languages)), np.float32)  # one more, for a text at the end without any
     for k in range(3):
-        logs += model.log_prob[grams[:, k]]
-    sums = np.add.reduceat(np.concatenate((logs, logs[:1])), bounds[:-1], axis=0, dtype=np.float64) + model.log_prior
+        logs[:-1] += model.log_prob[grams[:, k]]
+    sums = np.add.reduceat(logs, bounds[:-1], axis=0, dtype=np.float64) + model.log_prior
     odds = np.exp(sums - sums.max(1, keepdims=True))
     best = odds.argmax(1)
     score = odds[np.arange(len(best)), best] / odds.sum(1)

@@ -46,7 +46,7 @@ def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """The mean word vector of each text; zeros for a text without words."""
     words, bounds = word_numbers(texts)
-    sums = np.add.reduceat(np.concatenate((vectors[words], vectors[:1])), bounds[:-1], axis=0)
+    sums = np.add.reduceat(np.concatenate((vectors[words], np.zeros_like(vectors[:1]))), bounds[:-1], axis=0)
     n = np.diff(bounds)
     return np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], 0)
 
