@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Accepted text forms.
-INT_PATTERN = r"^-?[0-9]+$"
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-MEASURE_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
+# Accepted text forms. \z is the very end, while $ would also match before a final line break.
+INT_PATTERN = r"^-?[0-9]+\z"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+MEASURE_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
 
 MONEY = DecimalType(18, 2)
 

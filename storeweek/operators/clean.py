@@ -33,6 +33,13 @@ def _date_or_parse(name: str, df: DataFrame) -> Column:
     return parse_date(F.col(name))
 
 
+def _measure_or_parse(name: str, df: DataFrame) -> Column:
+    # So does an already typed measure, whose text form may have an exponent.
+    if dict(df.dtypes).get(name) == "double":
+        return F.col(name)
+    return parse_measure(F.col(name).cast("string"))
+
+
 def type_sales_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each line's sales fields, keeping the named extra columns (e.g. lineage)."""
     return lines.select(*[F.col(k) for k in keep], *typed_sales_columns(lines))
@@ -56,11 +63,11 @@ def typed_feature_columns(df: DataFrame) -> list[Column]:
         _date_or_parse("date", df).alias("date"),
     ]
     for name in ("temperature", "fuel_price"):
-        cols.append(parse_measure(F.col(name).cast("string")).alias(name))
+        cols.append(_measure_or_parse(name, df).alias(name))
     for i in range(1, 6):
         cols.append(parse_amount(F.col(f"markdown{i}").cast("string")).alias(f"markdown{i}"))
     for name in ("cpi", "unemployment"):
-        cols.append(parse_measure(F.col(name).cast("string")).alias(name))
+        cols.append(_measure_or_parse(name, df).alias(name))
     cols.append(normalize_flag(F.col("isholiday").cast("string")).alias("isholiday"))
     return cols
 

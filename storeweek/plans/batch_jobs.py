@@ -68,7 +68,7 @@ def business_questions(sales: DataFrame, features: DataFrame, stores: DataFrame)
 def as_long(results: dict[str, DataFrame]) -> DataFrame:
     """All results in one frame: the report name and each row as JSON."""
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in results.items()
     ]
     return reduce(DataFrame.unionByName, parts)

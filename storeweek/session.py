@@ -7,6 +7,7 @@ except that ``scratch_root`` names a checkpoint folder when the session has none
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,12 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, naming a fresh local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that every
-    executor can reach; a local folder is only chosen for single-machine runs
-    such as tests.
+    executor can reach; without it a RuntimeError is raised there. A local folder
+    is only chosen for single-machine runs such as tests.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         current = tempfile.mkdtemp(prefix="storeweek-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -82,7 +82,10 @@ def file_manifest(spark, root: str, fields=SALES_FIELDS, pattern: str = "*.csv")
         .load(root)
         .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
     )
-    counts = scan_csv_raw(spark, root, fields, pattern=pattern).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
+    # The CSV reader gives paths with percent codes, the listing plain ones.
+    plain = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    lines = scan_csv_raw(spark, root, fields, pattern=pattern).select(plain.alias("file_path"))
+    counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
     return listing.join(counts, listing["path"] == counts["file_path"], "left").select(
         "path", "size_bytes", "modified_at", F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines")
     )
