@@ -57,13 +57,12 @@ def store_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(feats)
     if kk == 1:
         return feats.withColumn("segment", F.lit(0))
-    out = None
     for attempt in range(5):
         model = KMeans(k=kk, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="p").fit(vec)
         out = model.transform(vec).select("store", "x1", "x2", F.col("p").cast("int").alias("segment"))
         if is_fixed_point(out, kk):
-            break
-    return out
+            return out
+    raise RuntimeError("k-means found no fixed point: some store is nearer to another segment's centre than to its own")
 
 
 def is_fixed_point(segments: DataFrame, k: int, tol: float = 1e-9) -> bool:

@@ -28,9 +28,7 @@ def merge_delivery(spark: SparkSession, lines: DataFrame, current_root: str) ->
     from storeweek.streaming import tables
     from storeweek.streaming.ingest import LATEST_SCHEMA
 
-    latest = tables.latest_version(spark, current_root)
     current = tables.read_current(spark, current_root, LATEST_SCHEMA)
     typed = clean.type_sales_lines(lines, keep=("file_path", "line_no", "arrived_at"))
-    version = 0 if latest is None else latest + 1
-    tables.write_version(deliveries.merge_latest(current, typed), current_root, version)
+    tables.write_version(deliveries.merge_latest(current, typed), current_root, tables.next_version(spark, current_root))
     return deliveries.current_view(tables.read_current(spark, current_root, LATEST_SCHEMA))

@@ -173,12 +173,41 @@ def test_dedup_by_arrival_drops_only_copies_within_the_delay(spark):
     ]
     for i, rows in enumerate(deliveries_in_order):
         write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
-        ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", "7 days", 1)
+        ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", dt.timedelta(days=7), 1)
     got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/out")
     counts = {r["store"]: r["n"] for r in got.groupBy("store").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {1: 2, 2: 1}
 
 
+def test_dedup_by_arrival_keeps_new_rows_however_late(spark):
+    root = tempfile.mkdtemp(prefix="storeweek-dedup-late-")
+    newest = ("landing/sales/x.csv", 2, "1", "7", "05/01/2024", "10.00", "False", T0 + dt.timedelta(days=60))
+    late = ("landing/sales/y.csv", 2, None, "7", "12/01/2024", "123456789012345.67", None)
+    deliveries_out_of_order = [
+        [newest],
+        [late + (T0,)],  # first seen, with an arrival time 60 days back
+        [late + (T0 - dt.timedelta(days=2),)],  # its copy, with an earlier arrival time still
+    ]
+    for i, rows in enumerate(deliveries_out_of_order):
+        write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
+        ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
+    got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/out")
+    typed = clean.clean_sales(spark.createDataFrame([newest, late + (T0,)], SCHEMA))
+    assert_same_bag(spark_rows(got), spark_rows(typed))
+
+
+def test_new_checkpoint_goes_on_from_an_existing_result_table(spark):
+    root = tempfile.mkdtemp(prefix="storeweek-restart-")
+    rows = [(f"landing/sales/{i}.csv", 2, str(i), "7", "05/01/2024", "10.00", "False", T0 + dt.timedelta(days=i)) for i in range(3)]
+    for i, row in enumerate(rows):
+        write_landed_csv(spark.createDataFrame([row], SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
+        for job, schema in ((ingest.upsert_latest, ingest.LATEST_SCHEMA), (ingest.store_week_totals, ingest.SALES_WEEK_SCHEMA)):
+            out = f"{root}/{job.__name__}"
+            # The first two deliveries share a checkpoint; the third starts a new one.
+            job(spark, f"{root}/landing", out, f"{out}-checkpoint-{i // 2}")
+            assert sorted(r["store"] for r in ingest.read_result(spark, out, schema).collect()) == list(range(i + 1))
+
+
 def test_inferred_csv_read_treats_na_as_null(spark):
     import os
 
