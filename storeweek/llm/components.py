@@ -59,6 +59,9 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")), F.lit(0))).first())
 
 
+SPREAD = 32  # tasks among which the rows of a large group are dealt
+
+
 def pair_blocks(rows: DataFrame, group: str, item: Column, size: Column, limit: int) -> DataFrame:
     """Add ``part``, ``low`` and ``high``, copying rows so that each pair of a group meets in one block.
 
@@ -68,7 +71,10 @@ def pair_blocks(rows: DataFrame, group: str, item: Column, size: Column, limit:
     """
     totals = rows.groupBy(group).agg(F.sum(size).alias("total")).where(F.col("total") > limit)
     large = totals.select(group, F.ceil(F.col("total") / limit).cast("int").alias("parts"))
-    dealt = rows.join(large, group, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # Each group is joined in ``SPREAD`` slices, so that a large one does not gather in one task.
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("slice")
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(item, F.lit(SPREAD)), F.lit(SPREAD)).cast("int"))
+    dealt = sliced.join(large.select("*", slices), [group, "slice"], "left").drop("slice").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64(item), "parts").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("other", "parts")
