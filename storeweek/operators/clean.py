@@ -57,6 +57,17 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.select(*typed_sales_columns(raw)).distinct()
 
 
+def clean_store_weeks(raw: DataFrame, columns: list[Column]) -> DataFrame:
+    """The distinct clean rows that have a store and a date, each store-week in one partition.
+
+    ``columns`` are the typed columns of the feed. Equal rows share a store-week, so they meet, and grouping
+    or joining on store and date needs no further shuffle. Rows without one of the two go first: all
+    of them would land in few partitions.
+    """
+    typed = raw.select(*columns)
+    return typed.where(F.col("store").isNotNull() & F.col("date").isNotNull()).repartition("store", "date").distinct()
+
+
 def typed_feature_columns(df: DataFrame) -> list[Column]:
     cols = [
         parse_int(F.col("store").cast("string"), "bigint").alias("store"),

@@ -18,6 +18,18 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_features(feeds.feature_feed(spark, folder))
 
 
+def store_week_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales rows with a store and a date, partitioned by both, for jobs that work per store-week."""
+    feed = feeds.sales_feed(spark, folder)
+    return clean.clean_store_weeks(feed, clean.typed_sales_columns(feed))
+
+
+def store_week_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean features rows with a store and a date, partitioned by both."""
+    feed = feeds.feature_feed(spark, folder)
+    return clean.clean_store_weeks(feed, clean.typed_feature_columns(feed))
+
+
 def stores(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per store (the clean_stores result)."""
     return clean.clean_stores(feeds.store_master(spark, folder))

@@ -25,15 +25,15 @@ def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_week_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_week_totals(inputs.sales(spark, folder))
+    return reports.store_week_totals(inputs.store_week_sales(spark, folder))
 
 
 def sales_with_features(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_with_features(inputs.sales(spark, folder), inputs.features(spark, folder))
+    return reports.sales_with_features(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
 
 
 def customer_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_visits(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder))
+    return reports.customer_visits(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder), inputs.stores(spark, folder))
 
 
 def holiday_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def leap_year_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_unemployment_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.high_unemployment_sales(inputs.sales(spark, folder), inputs.features(spark, folder))
+    return reports.high_unemployment_sales(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
 
 
 def monthly_dept_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def monthly_dept_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weeks_as_top_store(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weeks_as_top_store(inputs.sales(spark, folder))
+    return reports.weeks_as_top_store(inputs.store_week_sales(spark, folder))
 
 
 def store_dept_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +69,11 @@ def yearly_store_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_with_offers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_with_offers(inputs.sales(spark, folder), inputs.features(spark, folder))
+    return reports.sales_with_offers(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
 
 
 def sales_without_offers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_without_offers(inputs.sales(spark, folder), inputs.features(spark, folder))
+    return reports.sales_without_offers(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
 
 
 def holiday_sales_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def unemployment_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_top_store(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekly_top_store(inputs.sales(spark, folder))
+    return reports.weekly_top_store(inputs.store_week_sales(spark, folder))
 
 
 def weekly_cheapest_fuel_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def weekly_cheapest_fuel_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.offer_comparison(inputs.sales(spark, folder), inputs.features(spark, folder))
+    return reports.offer_comparison(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
 
 
 def dept_sales_by_year_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_report_scan_prunes_columns(spark):
     assert scans
     for cols in scans:
         assert "arrived_at" not in cols
+
+
+@pytest.mark.parametrize("name,feeds_read", [("store_week_totals", 1), ("sales_with_features", 2)])
+def test_store_weeks_are_shuffled_once_per_feed(spark, name, feeds_read):
+    from storeweek.plans import report_jobs
+
+    plan = getattr(report_jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == feeds_read
