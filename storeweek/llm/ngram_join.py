@@ -46,9 +46,10 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = stored(_hashed_sets(docs, width, percent, common), "ngram-sets")
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
     parts = sets.select(F.explode("parts").alias("part"), "set_id")
-    # Every task names a set once, so one task per core keeps the links of large groups few.
+    # Every task names a set once, so one task per core keeps the links of large groups few. It takes its
+    # partitions one after the other, each sorted by itself, so that a sort fits in memory.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    agreeing = parts.repartition("part").coalesce(cores).sortWithinPartitions("part").mapInArrow(_chain, "a long, b long")
+    agreeing = parts.repartition("part").sortWithinPartitions("part").coalesce(cores).mapInArrow(_chain, "a long, b long")
     groups = connected_components(agreeing)
     asked = distinct.join(groups, distinct.set_id == groups.node).select("set_id", "first", "n_shingles", "component")
     blocks = pair_blocks(asked, "component", F.col("set_id"), F.col("n_shingles"), 2_000_000)
