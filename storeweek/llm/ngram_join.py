@@ -43,13 +43,12 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     so copies never form pairs. Sets are known by 64-bit hashes.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, width))
-    sets = stored(_hashed_sets(docs, width, percent, common), "ngram-sets")
+    sets = stored(_hashed_sets(docs, width), "ngram-sets")
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
-    parts = sets.select(F.explode("parts").alias("part"), "set_id")
     # Every task names a set once, so one task per core keeps the links of large groups few. It takes its
     # partitions one after the other, each sorted by itself, so that a sort fits in memory.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    agreeing = parts.repartition("part").sortWithinPartitions("part").coalesce(cores).mapInArrow(_chain, "a long, b long")
+    agreeing = _parts(docs, width, percent, common).repartition("part").sortWithinPartitions("part").coalesce(cores).mapInArrow(_chain, "a long, b long")
     groups = connected_components(agreeing)
     asked = distinct.join(groups, distinct.set_id == groups.node).select("set_id", "first", "n_shingles", "component")
     blocks = pair_blocks(asked, "component", F.col("set_id"), F.col("n_shingles"), 2_000_000)
@@ -164,34 +163,43 @@ def common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(counts.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
 
 
-def _hashed_sets(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``parts``; a set's parts are given once per task."""
+def _set_ids(sets: list[np.ndarray]) -> list[int | None]:
+    return [int(mixed(mixed(s).sum(dtype=np.uint64, keepdims=True))[0].view(np.int64)) if len(s) else None for s in sets]
+
+
+def _hashed_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            at = 0
-            for _, texts in slices(batch.column("text").to_pylist()):
+            for at, texts in slices(batch.column("text").to_pylist()):
                 sets = shingles(*hashed_words(texts), width)
-                ids = [int(mixed(mixed(s).sum(dtype=np.uint64, keepdims=True))[0].view(np.int64)) if len(s) else None for s in sets]
-                parts = []
-                for key, s in zip(ids, sets):
-                    parts.append(s[:0] if key in seen else part_hashes(s, common.value, percent))
-                    seen.add(key)
-                offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(at, len(texts)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64)),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "parts"],
-                )
-                at += len(texts)
+                columns = [batch.column("doc_id").slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id long, n_shingles long, set_id long, parts array<long>")
+    return rows.mapInArrow(hashed, "doc_id long, n_shingles long, set_id long")
+
+
+def _parts(docs: DataFrame, width: int, percent: int, common) -> DataFrame:
+    """``part`` and ``set_id`` for every part of every set; each task gives a set's parts once.
+
+    They take about as much room as the texts, so they go straight to the shuffle and are never stored.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, texts in slices(batch.column("text").to_pylist()):
+                sets = shingles(*hashed_words(texts), width)
+                new = {key: s for key, s in zip(_set_ids(sets), sets) if key is not None and key not in seen}
+                if new:
+                    seen.update(new)
+                    parts = [part_hashes(s, common.value, percent) for s in new.values()]
+                    owners = np.repeat(np.array(list(new), np.int64), [len(p) for p in parts])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(owners)], ["part", "set_id"])
+
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(cut, "part long, set_id long")
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
