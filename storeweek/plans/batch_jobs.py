@@ -96,11 +96,12 @@ def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def retail_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the three inputs once, keep them, and produce all eleven report results."""
-    sales = inputs.sales(spark, folder).persist()
-    features = inputs.features(spark, folder).persist()
-    stores = inputs.stores(spark, folder).persist()
-    return as_long(weekly_report(sales, features, stores))
+    """Read the three clean inputs once, keep them for all eleven report results, and release them.
+
+    The results are written as one dataset and returned read back, so nothing stays cached.
+    """
+    with kept(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
+        return warehouse.write_dataset(as_long(weekly_report(s, f, t)), scratch_root(spark, "weekly-report"))
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:

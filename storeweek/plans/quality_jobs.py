@@ -7,24 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeweek.operators import quality
 from storeweek.plans import inputs
+from storeweek.session import scratch_root
 from storeweek.sources import feeds
+from storeweek.sources.warehouse import write_dataset
 
 
 def validate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_sales_rows(feeds.sales_feed(spark, folder))
+    """Write the bad sales lines to a quarantine dataset and return it read back."""
+    return write_dataset(quality.validate_sales_rows(feeds.sales_feed(spark, folder)), scratch_root(spark, "quarantine-sales"))
 
 
 def validate_features_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_features_rows(feeds.feature_feed(spark, folder))
+    """Write the bad feature lines to a quarantine dataset and return it read back."""
+    return write_dataset(quality.validate_features_rows(feeds.feature_feed(spark, folder)), scratch_root(spark, "quarantine-features"))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_report(
+    """Write the counts of every check as a dataset and return it read back."""
+    counts = quality.data_quality_report(
         inputs.sales(spark, folder),
         inputs.features(spark, folder),
         inputs.stores(spark, folder),
         feeds.store_master(spark, folder),
     )
+    return write_dataset(counts, scratch_root(spark, "quality-report"))
 
 
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:

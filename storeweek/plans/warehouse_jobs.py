@@ -28,8 +28,10 @@ def run_database(spark: SparkSession, purpose: str) -> str:
 
 
 def landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every sales CSV file of the landing tree, with their source file."""
-    return landing.gather_landed_lines(feeds.landed_objects(spark, folder), feeds.sales_feed(spark, folder))
+    """Write the lines of every sales CSV file of the landing tree, with their source file, as one
+    Parquet dataset and return it read back."""
+    lines = landing.gather_landed_lines(feeds.landed_objects(spark, folder), feeds.sales_feed(spark, folder))
+    return warehouse.write_dataset(lines, scratch_root(spark, "landed-sales"))
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:

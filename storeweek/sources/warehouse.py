@@ -46,3 +46,9 @@ def scan_table_sql(spark: SparkSession, database: str, table: str) -> DataFrame:
 def preview(spark: SparkSession, database: str, table: str, n: int = 10) -> DataFrame:
     """A few rows of a freshly written table as a load check (no order promised)."""
     return read_table(spark, database, table).limit(n)
+
+
+def write_dataset(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet dataset at ``path`` (refused when it exists) and return it read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storeweek.functions import normalize_flag, parse_amount, parse_date, parse_int, parse_measure
-from storeweek.plans import batch_jobs, inputs
-from tests.conftest import data_dir
+from storeweek.operators import quality
+from storeweek.plans import batch_jobs, inputs, quality_jobs
+from storeweek.sources import feeds
+from tests.conftest import assert_same_bag, data_dir, spark_rows
 
 
 def test_full_refresh_publishes_every_report(spark):
@@ -139,10 +141,22 @@ def test_report_batch_and_published_reports_hold_every_result(spark):
     def counts(df):
         return {r["report"]: r["n"] for r in df.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
 
+    spark.catalog.clearCache()
     batch = counts(batch_jobs.retail_report_batch(spark, folder))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # the batch releases its inputs
     assert {k: batch.get(k, 0) for k in weekly} == weekly
     assert set(batch) <= set(weekly)
     published = counts(batch_jobs.publish_reports(spark, folder))
     expected = {**weekly, **questions}
     assert {k: published.get(k, 0) for k in expected} == expected
     spark.catalog.clearCache()
+
+
+def test_bad_lines_are_stored_in_quarantine(spark):
+    folder = data_dir("sf0.001")
+    first, second = quality_jobs.validate_sales_rows(spark, folder), quality_jobs.validate_sales_rows(spark, folder)
+    assert first.inputFiles() and not set(first.inputFiles()) & set(second.inputFiles())
+    stored = spark_rows(spark.read.parquet(*first.inputFiles()))
+    assert stored
+    assert_same_bag(stored, spark_rows(quality.validate_sales_rows(feeds.sales_feed(spark, folder))))
+    assert_same_bag(stored, spark_rows(second))
