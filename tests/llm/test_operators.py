@@ -10,6 +10,7 @@ import math
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -242,6 +243,27 @@ def test_class_model_scores(spark):
         class_lm.train_class_model(docs.where("false"))
 
 
+def test_less_frequent_words_get_fitting_classes(spark):
+    rng = random.Random(6)
+    noun, verb = ([f"{kind}{i}" for i in range(700)] for kind in "nv")
+    often = [20] * 550 + [1] * 150  # more words than are clustered at first
+    texts = [" ".join(rng.choices(noun if k % 2 else verb, often)[0] for k in range(30)) for _ in range(6000)] + ["once n1"]
+    docs = docs_frame(spark, texts)
+    model, words = class_lm.train_class_model(docs)
+    found = {r["value"]: (r["n"], r["class"]) for r in words.collect()}
+    kinds = {}
+    for word in noun + verb:
+        n, number = found[int(hashed_words([word.encode()])[0].view(np.int64)[0])]
+        assert (number > 1) == (n >= class_lm.LEAST)
+        kinds.setdefault(number, set()).add(word[0])
+    assert all(len(kinds[number]) == 1 for number in kinds if number)
+    # Words that tasks don't hold are looked up, with the same result.
+    few = replace(model, known=model.known[::9], counts=model.counts[::9], classes=model.classes[::9])
+    some = docs.where("doc_id > 5900")
+    whole, looked_up = ({r.doc_id: r.score for r in class_lm.score_texts(some, m, words).collect()} for m in (model, few))
+    assert len(whole) == 100 and looked_up == pytest.approx(whole)
+
+
 def test_classes_give_probabilities():
     seen = np.random.default_rng(0).integers(0, 5, (6, 6, 6)).astype(float)
     assert np.allclose(class_lm.next_class(seen).sum(2), 1)
