@@ -1,7 +1,7 @@
 """Text quality: random-indexing word vectors and a small neural network.
 
 Every word has a fixed sparse random index vector. A word's context vector is the sum of
-the index vectors of the words around it in the training texts, so words used alike get
+the index vectors of the words around it in all texts, labelled or not, so words used alike get
 similar vectors. A document is the mean of its words' vectors; a two-layer network turns
 that into a probability, which a temperature learned on texts set aside calibrates.
 """
@@ -22,6 +22,7 @@ from storeweek.llm.words import SIGNS, hashed_words, slices
 WORDS = 1 << 14  # hashed vocabulary
 SIZE = 64
 ONES = 4  # non-zero places of an index vector
+BLOCK = 1 << 15  # words whose surroundings are added up at once
 AGAIN = WORDS - 1  # stands for a word that repeats the one before it
 
 
@@ -52,7 +53,7 @@ def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 20_000) -> QualityModel:
-    """Learn from a bounded sample of documents (``doc_id``, ``text``) with a 0 or 1 ``label``.
+    """Learn word vectors from all documents (``doc_id``, ``text``), and the network from a bounded sample with a 0 or 1 ``label``.
 
     About ``max_documents`` labelled ids are drawn by a hash of doc_id. Rows with a null label or
     text are skipped. At least one text of each label is needed, else a ValueError is raised.
@@ -63,8 +64,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
     # The drawn ids are bounded, so the texts stay where they are.
     sample = texts.join(F.broadcast(drawn), "doc_id").repartition(8)
-    contexts = sum(np.frombuffer(r.total, np.float32) for r in sample.mapInArrow(_count_contexts, "total binary").collect())
-    vectors = np.reshape(contexts, (WORDS, SIZE)) if np.ndim(contexts) else np.zeros((WORDS, SIZE), np.float32)
+    contexts = texts.select("text").mapInArrow(_count_contexts, "word int, total binary").repartition("word").mapInArrow(_add_contexts, "word int, total binary")
+    vectors = np.zeros((WORDS, SIZE))
+    for r in contexts.collect():  # at most one row per hashed word
+        vectors[r.word] = np.frombuffer(r.total)
     # Log-damped, so that frequent neighbours don't drown the rest; the index vector tells unseen words apart.
     vectors = np.sign(vectors) * np.log1p(np.abs(vectors))
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6) + 0.5 * index_vectors()
@@ -88,21 +91,36 @@ def index_vectors() -> np.ndarray:
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, total = index_vectors(), np.zeros((WORDS, SIZE), np.float32)
+    """Each word's context vector over some of the texts."""
+    index, total = np.vstack((index_vectors(), np.zeros((1, SIZE), np.float32))), np.zeros((WORDS, SIZE))
     for batch in batches:
         for _, texts in slices(batch.column("text").to_pylist()):
             words, bounds = word_numbers(texts)
-            text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            near = np.zeros((len(words), SIZE), np.float32)
-            for k in (1, 2):
-                same = (text[k:] == text[:-k])[:, None]
-                near[k:] += index[words[:-k]] * same
-                near[:-k] += index[words[k:]] * same
-            order = np.argsort(words, kind="stable")
-            first = np.flatnonzero(np.diff(words[order], prepend=-1))
-            if len(first):
-                total[words[order][first]] += np.add.reduceat(near[order], first, axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+            text = np.pad(np.repeat(np.arange(len(texts)), np.diff(bounds)), 2, constant_values=-1)
+            around = np.pad(words, 2)
+            for at in range(0, len(words), BLOCK):
+                here = words[at : at + BLOCK]
+                own = text[at + 2 : at + 2 + len(here)]
+                near = np.zeros((len(here), SIZE), np.float32)
+                for k in (at, at + 1, at + 3, at + 4):
+                    near += index[np.where(text[k : k + len(here)] == own, around[k : k + len(here)], WORDS)]
+                order = np.argsort(here, kind="stable")
+                first = np.flatnonzero(np.diff(here[order], prepend=-1))
+                total[here[order][first]] += np.add.reduceat(near[order], first, axis=0)
+    yield _context_rows(total)
+
+
+def _add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros((WORDS, SIZE))
+    for batch in batches:
+        for word, part in zip(batch.column("word").to_pylist(), batch.column("total").to_pylist()):
+            total[word] += np.frombuffer(part)
+    yield _context_rows(total)
+
+
+def _context_rows(total: np.ndarray) -> pa.RecordBatch:
+    words = np.flatnonzero(total.any(1))
+    return pa.RecordBatch.from_arrays([pa.array(words.astype(np.int32)), pa.array([total[w].tobytes() for w in words], pa.binary())], ["word", "total"])
 
 
 def _pool(vectors: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

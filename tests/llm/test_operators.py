@@ -288,6 +288,17 @@ def test_languages_and_quality_on_held_out_texts(spark, mid_dir):
         quality.train_quality_model(docs, labels.where("quality = 1"))
 
 
+def test_word_vectors_come_from_unlabelled_texts_too(spark):
+    texts = ["good clear prose", "bad loud noise"] * 20 + ["some fresh words", "fresh"]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    model = quality.train_quality_model(docs_frame(spark, texts).repartition(3), labels)
+    some, fresh, words = quality.word_numbers([b"some fresh words"])[0]
+    index = quality.index_vectors()
+    near = index[some] + index[words]
+    near = np.sign(near) * np.log1p(np.abs(near))
+    assert np.allclose(model.vectors[fresh], near / np.linalg.norm(near) + 0.5 * index[fresh], atol=1e-5)
+
+
 def test_words_are_cut_at_white_space_only():
     hashes, bounds = hashed_words([b"One  two\x0bthree", b"", b"one\xc2\xa0two one"])
     assert np.diff(bounds).tolist() == [3, 0, 2] and hashes[0] == hashes[4] != hashes[3]
