@@ -105,8 +105,9 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
             cache[word] = letters[core] + cache[closing] if closing else letters[core]
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        # In Latin-1 texts, lower-casing early changes no id and leaves fewer different words.
-        words = [(t.decode("utf-8", "replace") if t.translate(None, LATIN) else t.decode("utf-8", "replace").lower()).replace("\n", " ").split(" ") for t in texts]
+        # In Latin-1 texts, lower-casing early leaves fewer different words. It changes no id, save where it would make a special token like <|endoftext|>.
+        as_is = [b"<|" in t or t.translate(None, LATIN) for t in texts]
+        words = [(t.decode("utf-8", "replace") if kept else t.decode("utf-8", "replace").lower()).replace("\n", " ").split(" ") for t, kept in zip(texts, as_is)]
         every = {w for run in words for w in run}
         if len(cache) > cached_words:
             cache.clear()

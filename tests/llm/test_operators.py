@@ -117,6 +117,7 @@ def test_pieces_hold_the_tokenizers_ids(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*odd_texts(), "l'été's I'll DON'T  <|endoftext|> 12a a1, ΣΑΣ İstanbul x́ ... Ends.\nHere!! ok"]
+    texts += ["Plain <|EndOfText|> text", "<|ENDOFTEXT|>", "Plain <|endoftext|> text"]
     encoded = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
     rows = packing.pack_documents(docs_frame(spark, texts), path, 1, 64).collect()
     assert len(rows) == sum(math.ceil(len(ids) / 64) for ids in encoded)
