@@ -21,8 +21,8 @@ from storeweek.llm.words import slices
 FEATURES = 1 << 16
 UNDETERMINED = "und"
 _WEIGHTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
-#: For each character of the first plane, itself if it is a letter, else a blank.
-_LETTER = np.array([c if chr(c).isalpha() else 32 for c in range(1 << 16)], np.uint32)
+#: For each character, itself if it is a letter, else a blank.
+_LETTER = np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
 
 
 @dataclass
@@ -39,7 +39,7 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     lower = [t.decode("utf-8", "replace").lower() for t in texts]
     data = np.frombuffer((" " + " ".join(lower) + "  ").encode("utf-32-le", "replace"), np.uint32)
-    chars = np.where(data < 1 << 16, _LETTER[np.minimum(data, 65535)], data)
+    chars = _LETTER[data]
     begins = np.cumsum([0, *(len(t) + 1 for t in lower)])
     letter = chars != 32
     keep = letter | np.concatenate(([True], letter[:-1]))

@@ -280,8 +280,8 @@ def test_languages_and_quality_on_held_out_texts(spark, mid_dir):
     trained = quality.train_quality_model(docs, labels.where(~aside))
     scored = quality.score_quality(docs.where(aside), trained).join(labels, "doc_id")
     assert scored.agg(F.avg(((F.col("score") >= 0.7).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
-    odd = docs_frame(spark, [None, "", "12 %% --", "x"])
-    assert [r.lang_pred == "und" for r in language_id.identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
+    odd = docs_frame(spark, [None, "", "12 %% --", "x", "\U0001f600 12 \U0001f680", "\U00020000"])
+    assert [r.lang_pred == "und" for r in language_id.identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False, True, False]
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, trained).collect())
     with pytest.raises(ValueError):
         language_id.train_language_model(docs.where("false"), "lang")
