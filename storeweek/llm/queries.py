@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeweek.llm.bpe import decode_ids, encode_texts
 from storeweek.llm.class_lm import score_texts, train_class_model
 from storeweek.llm.decontamination import contaminated, mark_benchmark_passages
+from storeweek.llm.divergence import source_divergence
 from storeweek.llm.embedding_links import link_embeddings
 from storeweek.llm.language_id import identify_languages, train_language_model
 from storeweek.llm.ngram_join import link_documents
 from storeweek.llm.packing import pack_documents
 from storeweek.llm.quality import score_quality, train_quality_model
+from storeweek.llm.resampling import resample
 from storeweek.llm.sharding import shard_documents
 from storeweek.llm.warc import read_archives, write_archives
 from storeweek.session import scratch_root
@@ -121,3 +124,29 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def byte_tokenizer() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the text that they decode to."""
+    decoded = decode_ids(encode_texts(table(spark, folder, "documents"), byte_tokenizer()), byte_tokenizer())
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets each source apart from its language and from the language's other sources."""
+    return source_divergence(table(spark, folder, "documents"), least_documents=3, top=200)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark texts."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10)
