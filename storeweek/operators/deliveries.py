@@ -16,7 +16,8 @@ KEY = ["store", "dept", "date"]
 ORDER = ["arrived_at", "file_path", "line_no"]
 
 
-def _usable(typed_lines: DataFrame) -> DataFrame:
+def usable(typed_lines: DataFrame) -> DataFrame:
+    """The lines that state a figure: store, department, date and amount can all be read."""
     return typed_lines.where(
         F.col("store").isNotNull() & F.col("dept").isNotNull() & F.col("date").isNotNull() & F.col("weekly_sales").isNotNull()
     )
@@ -29,7 +30,7 @@ def latest_sales(typed_lines: DataFrame) -> DataFrame:
     Output keeps the winner's lineage as ``loaded_at``, ``source_file`` and
     ``source_line`` so that later merges can apply the same rule.
     """
-    best = _usable(typed_lines).groupBy(*KEY).agg(
+    best = usable(typed_lines).groupBy(*KEY).agg(
         F.max(F.struct(*ORDER, "weekly_sales", "isholiday")).alias("w")
     )
     return best.select(
@@ -56,10 +57,23 @@ def merge_latest(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
         F.col("source_file").alias("file_path"),
         F.col("source_line").alias("line_no"),
     )
-    incoming = _usable(batch_lines).select(*KEY, "weekly_sales", "isholiday", *ORDER)
+    incoming = usable(batch_lines).select(*KEY, "weekly_sales", "isholiday", *ORDER)
     return latest_sales(as_lines.unionByName(incoming))
 
 
+def changed_figures(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` that are new to ``current`` or replace another amount or flag, with the earlier amount as ``before``.
+
+    Both are tables built by ``latest_sales``. A later delivery of the figure that already holds changes nothing.
+    """
+    order = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in ("loaded_at", "source_file", "source_line")))
+    figure = lambda side: F.struct(F.col(f"{side}.weekly_sales"), F.col(f"{side}.isholiday"))
+    same_key = [F.col(f"new.{k}") == F.col(f"old.{k}") for k in KEY]
+    both = incoming.alias("new").join(current.alias("old"), same_key, "left")
+    changed = F.col("old.store").isNull() | ((order("new") > order("old")) & (figure("new") != figure("old")))
+    return both.where(changed).select("new.*", F.col("old.weekly_sales").alias("before"))
+
+
 def current_view(latest: DataFrame) -> DataFrame:
     """The published columns of the current table (lineage dropped)."""
     return latest.select(*KEY, "weekly_sales", "isholiday", "loaded_at")
@@ -67,7 +81,7 @@ def current_view(latest: DataFrame) -> DataFrame:
 
 def sales_corrections(typed_lines: DataFrame) -> DataFrame:
     """Figures restated after first delivery, with first and latest amount."""
-    g = _usable(typed_lines).groupBy(*KEY).agg(
+    g = usable(typed_lines).groupBy(*KEY).agg(
         F.count_distinct("weekly_sales").alias("n_amounts"),
         F.min(F.struct(*ORDER, "weekly_sales")).alias("_first"),
         F.max(F.struct(*ORDER, "weekly_sales")).alias("_last"),

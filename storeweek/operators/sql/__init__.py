@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-CLEAN_TABLES = ("clean_sales", "clean_features", "clean_stores", "typed_sales_lines")
 # Shared expressions that are not queries of their own.
-HELPERS = ("typed_sales_lines",)
+HELPERS = ("typed_sales_lines", "typed_feature_lines", "latest_sales_lines")
+CLEAN_TABLES = ("clean_sales", "clean_features", "clean_stores", *HELPERS)
 
 
 def _read(name: str) -> str:

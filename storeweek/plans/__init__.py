@@ -16,6 +16,7 @@ JOB_MODULES = (
     "storeweek.plans.quality_jobs",
     "storeweek.plans.delivery_jobs",
     "storeweek.plans.warehouse_jobs",
+    "storeweek.plans.mart_jobs",
     "storeweek.plans.batch_jobs",
 )
 

@@ -21,6 +21,8 @@ from storeweek.schemas import FEATURE_FIELDS
 from storeweek.session import scratch_root
 from storeweek.sources import feeds, landing, warehouse
 
+WAREHOUSE_TABLES = ("sales_data", "features_data", "store_data")
+
 
 @contextmanager
 def kept(*dfs: DataFrame):
@@ -95,15 +97,22 @@ def read_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return as_long({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
-def retail_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the three clean inputs once, keep them for all eleven report results, and release them.
+def report_from_warehouse(spark: SparkSession, database: str) -> DataFrame:
+    """Read the three warehouse tables once, keep them for all eleven report results, and release them.
 
     The results are written as one dataset and returned read back, so nothing stays cached.
     """
-    with kept(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
+    with kept(*(warehouse.read_table(spark, database, name) for name in WAREHOUSE_TABLES)) as (s, f, t):
         return warehouse.write_dataset(as_long(weekly_report(s, f, t)), scratch_root(spark, "weekly-report"))
 
 
+def retail_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the clean feeds into the warehouse and make the weekly report from its tables."""
+    database = run_database(spark, "report")
+    replace_warehouse(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder), database)
+    return report_from_warehouse(spark, database)
+
+
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Save every report result as its own Parquet dataset and return them read back."""
     with kept(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
@@ -112,6 +121,12 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, paths)
 
 
+def replace_warehouse(sales: DataFrame, features: DataFrame, stores: DataFrame, database: str) -> None:
+    """Replace the three warehouse tables."""
+    for name, df in zip(WAREHOUSE_TABLES, (sales, features, stores)):
+        warehouse.replace_table(df, database, name)
+
+
 def refresh_warehouse(spark: SparkSession, listing: DataFrame, sales_lines: DataFrame, feature_lines: DataFrame, raw_stores: DataFrame, database: str) -> dict[str, DataFrame]:
     """Clean the landed sales and feature files and the store export, replace the
     three warehouse tables and return them read back from storage."""
@@ -121,10 +136,8 @@ def refresh_warehouse(spark: SparkSession, listing: DataFrame, sales_lines: Data
     )
     stores = clean.clean_stores(raw_stores)
     warehouse.ensure_database(spark, database)
-    warehouse.replace_table(sales, database, "sales_data")
-    warehouse.replace_table(features, database, "features_data")
-    warehouse.replace_table(stores, database, "store_data")
-    return {name: warehouse.read_table(spark, database, name) for name in ("sales_data", "features_data", "store_data")}
+    replace_warehouse(sales, features, stores, database)
+    return {name: warehouse.read_table(spark, database, name) for name in WAREHOUSE_TABLES}
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

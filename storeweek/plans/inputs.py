@@ -40,6 +40,11 @@ def typed_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return clean.type_sales_lines(feeds.sales_feed(spark, folder), keep=("file_path", "line_no", "arrived_at"))
 
 
+def typed_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed feature line typed as in cleaning, with its lineage kept."""
+    return clean.type_feature_lines(feeds.feature_feed(spark, folder), keep=("file_path", "line_no", "arrived_at"))
+
+
 def register_views(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Register the clean tables as temporary views (``sales_data``,
     ``features_data``, ``store_data``) for SQL users; returns the view names.

@@ -4,9 +4,11 @@ counts, delivery audits, key problems and feed consistency."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeweek.operators import quality
-from storeweek.plans import inputs
+from storeweek.operators import quality, reconcile
+from storeweek.plans import inputs, warehouse_jobs
+from storeweek.schemas import FEATURE_FIELDS, SALES_FIELDS
 from storeweek.session import scratch_root
 from storeweek.sources import feeds
 from storeweek.sources.warehouse import write_dataset
@@ -63,3 +65,17 @@ def store_type_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def holiday_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.holiday_flag_mismatch(inputs.sales(spark, folder), inputs.features(spark, folder))
+
+
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of either feed that deliver an earlier file's content again."""
+    sales = reconcile.resent_files(feeds.sales_feed(spark, folder), SALES_FIELDS)
+    features = reconcile.resent_files(feeds.feature_feed(spark, folder), FEATURE_FIELDS)
+    return sales.select(F.lit("sales").alias("feed"), "*").unionByName(features.select(F.lit("features").alias("feed"), "*"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean sales and features, read them back and balance them against the landed lines per week."""
+    sales = reconcile.reconcile_load("sales", inputs.typed_sales_lines(spark, folder), warehouse_jobs.clean_sales(spark, folder))
+    features = reconcile.reconcile_load("features", inputs.typed_feature_lines(spark, folder), warehouse_jobs.clean_features(spark, folder))
+    return sales.unionByName(features)

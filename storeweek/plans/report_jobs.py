@@ -12,18 +12,6 @@ from storeweek.operators import reports
 from storeweek.plans import inputs
 
 
-def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.sales(spark, folder)
-
-
-def clean_features(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.features(spark, folder)
-
-
-def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.stores(spark, folder)
-
-
 def store_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_week_totals(inputs.store_week_sales(spark, folder))
 

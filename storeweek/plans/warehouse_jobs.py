@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeweek.operators import clean
-from storeweek.schemas import SALES_FIELDS
 from storeweek.plans import inputs
+from storeweek.schemas import CLEAN_SALES, FEATURE_FIELDS, SALES_FIELDS
 from storeweek.session import scratch_root
 from storeweek.sources import feeds, landing, warehouse
+from storeweek.sources.csv import read_clean_csv, scan_csv_raw, sink_csv
 
 
 def run_database(spark: SparkSession, purpose: str) -> str:
@@ -27,6 +28,23 @@ def run_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean sales rows as CSV files with ISO dates and return them read back."""
+    target = scratch_root(spark, "clean-sales")
+    sink_csv(inputs.sales(spark, folder), target)
+    return read_clean_csv(spark, target, CLEAN_SALES)
+
+
+def clean_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the warehouse features table with the clean feature rows and return it read back."""
+    return warehouse.stored_table(inputs.features(spark, folder), run_database(spark, "features"), "features_data")
+
+
+def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the warehouse stores table with one current row per store and return it read back."""
+    return warehouse.stored_table(inputs.stores(spark, folder), run_database(spark, "stores"), "store_data")
+
+
 def landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the lines of every sales CSV file of the landing tree, with their source file, as one
     Parquet dataset and return it read back."""
@@ -68,15 +86,10 @@ def sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales_files(spark: SparkSession, landing: str, target: str, single_file: bool = False) -> None:
     """Clean every sales CSV file of a landing folder (header row, all text) and
     write the clean rows as CSV with ISO dates to ``target``, in one file on request."""
-    from storeweek.sources.csv import scan_csv_raw, sink_csv
-
     sink_csv(clean.clean_sales(scan_csv_raw(spark, landing, SALES_FIELDS)), target, single_file=single_file)
 
 
 def clean_features_files(spark: SparkSession, landing: str, database: str, table: str = "features_data") -> DataFrame:
     """Clean every feature CSV file of a landing folder into the warehouse
     features table (created database, replaced table) and return ten rows of it."""
-    from storeweek.schemas import FEATURE_FIELDS
-    from storeweek.sources.csv import scan_csv_raw
-
     return publish_features(spark, clean.clean_features(scan_csv_raw(spark, landing, FEATURE_FIELDS)), database, table)

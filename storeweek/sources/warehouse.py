@@ -26,6 +26,34 @@ def replace_table(df: DataFrame, database: str, table: str, partition_by: tuple[
     writer.saveAsTable(f"`{database}`.`{table}`")
 
 
+def create_partitioned(df: DataFrame, database: str, table: str, partition_by: str) -> None:
+    """Create a table whose partitions ``replace_partitions`` can replace one by one; an existing table is an error."""
+    # The setting stays with the table and holds for all later inserts.
+    writer = _by_partition(df, partition_by).write.format("parquet").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).saveAsTable(f"`{database}`.`{table}`")
+
+
+def replace_partitions(df: DataFrame, database: str, table: str, partition_by: str) -> None:
+    """Replace the partitions found in ``df`` with its rows; all others keep their files.
+
+    New files are written aside and moved into place once the whole job has succeeded, so a failed job
+    leaves the earlier rows, and ``df`` may read the partitions that it replaces.
+    """
+    columns = df.sparkSession.table(f"`{database}`.`{table}`").columns
+    _by_partition(df.select(columns), partition_by).write.insertInto(f"`{database}`.`{table}`", overwrite=True)
+
+
+def _by_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    # Few files per partition; adaptive execution splits partitions that are too large for a task.
+    return df.hint("rebalance", partition_by)
+
+
+def stored_table(df: DataFrame, database: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace ``database.table`` with ``df`` and return its rows as stored."""
+    replace_table(df, database, table, partition_by)
+    return read_table(df.sparkSession, database, table).select(df.columns)
+
+
 def create_table(df: DataFrame, database: str, table: str, mode: str = "errorifexists") -> None:
     """Create ``database.table`` from ``df``; by default fail when it exists.
 
