@@ -87,13 +87,11 @@ def _place(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def train_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Learn from every text of ``docs`` (null: empty). Also returns the stored table (``value``, ``n``, ``class``) of all words.
 
-    A table without rows raises a ValueError.
+    Repeated rows count each time. From a table without rows the model knows no word, and all tokens are equally likely.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     counts = stored(_count(texts, lambda hashes, _: hashes), "word-counts")
-    n_words, tokens = counts.agg(F.count(F.lit(1)), F.sum("n")).first()
-    if not n_words:
-        raise ValueError("there is nothing to learn from")
+    n_words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     top = counts.where(F.col("value") != int(END)).orderBy(F.desc("n"), "value").limit(CLUSTERED).toArrow()
     clustered = np.sort(top["value"].to_numpy().view(np.uint64))
     spark = docs.sparkSession
@@ -280,6 +278,8 @@ def classed_texts(docs: DataFrame, known: np.ndarray, counts: np.ndarray, classe
     Counts and classes of the ``known`` words are at hand in every task; only other words are looked up in ``words`` by a join.
     ``classes`` has a byte per token; ``rest`` has what was looked up for the bytes that are ``OPEN``.
     """
+    if not len(known):  # nothing was learned; one entry that no word meets
+        known, counts, classes = np.zeros((3, 1), np.uint64)
     held = docs.sparkSession.sparkContext.broadcast((known, np.log10(counts + 0.5), classes.astype(np.uint8)))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 

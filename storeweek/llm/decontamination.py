@@ -25,7 +25,7 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13, max_bytes: int = 8 << 20) -> DataFrame:
+def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13, max_bytes: int = 2 << 20) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``hits`` and ``items``.
 
     A window is ``width`` consecutive words of an item; an item with fewer words, but
@@ -35,7 +35,7 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     hits; items without an id or words match nothing. Rows with equal doc_id each get a
     result. Only ``doc_id``, ``text`` and ``item_id``, ``text`` are read.
 
-    The automaton holds at most about ``max_bytes`` of benchmark text. A larger
+    The automaton holds at most about ``max_bytes`` of benchmark text, and takes some 150 times as much memory. A larger
     benchmark is split by item and read in several passes, whose hits are then merged by
     ``doc_id``, which must be unique in that case.
     """

@@ -22,7 +22,7 @@ from storeweek.llm.words import SIGNS, hashed_words, slices
 WORDS = 1 << 14  # hashed vocabulary
 SIZE = 64
 ONES = 4  # non-zero places of an index vector
-BLOCK = 1 << 15  # words whose surroundings are added up at once
+BLOCK = 1 << 15  # words whose vectors are added up at once
 AGAIN = WORDS - 1  # stands for a word that repeats the one before it
 
 
@@ -47,8 +47,12 @@ def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """The mean word vector of each text; zeros for a text without words."""
     words, bounds = word_numbers(texts)
-    sums = np.add.reduceat(np.concatenate((vectors[words], np.zeros_like(vectors[:1]))), bounds[:-1], axis=0)
     n = np.diff(bounds)
+    text, sums = np.repeat(np.arange(len(texts)), n), np.zeros((len(texts), SIZE))
+    for at in range(0, len(words), BLOCK):
+        own = text[at : at + BLOCK]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        sums[own[first]] += np.add.reduceat(vectors[words[at : at + BLOCK]], first, axis=0)
     return np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], 0)
 
 
@@ -56,7 +60,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     """Learn word vectors from all documents (``doc_id``, ``text``), and the network from a bounded sample with a 0 or 1 ``label``.
 
     About ``max_documents`` labelled ids are drawn by a hash of doc_id. Rows with a null label or
-    text are skipped. At least one text of each label is needed, else a ValueError is raised.
+    text are skipped, and repeated rows count each time. Without texts of both labels there is nothing to tell apart: every text
+    then gets the one label as its score, and 1 if there is none.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label in (0, 1)")
     share = min(1.0, max_documents / max(1, known.count()))
@@ -76,7 +81,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     order = np.argsort(np.array(found["doc_id"]), kind="stable")
     y = np.array(found["label"])[order]
     if not 0 < y.sum() < len(y):
-        raise ValueError("training needs texts of both labels")
+        # A network without weights: its bias alone decides.
+        layers = [np.zeros((SIZE, 1)), np.zeros(1), np.zeros(1), np.array([30.0 if y.all() else -30.0])]
+        return QualityModel(vectors, np.zeros(SIZE), np.ones(SIZE), layers)
     x = np.frombuffer(b"".join(found["pooled"]), np.float32).reshape(-1, SIZE)[order]
     return _fit(x, y, vectors)
 

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
@@ -240,8 +241,6 @@ def test_class_model_scores(spark):
         assert rows[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.5) / total) for w in run))
     held_out = [rows[i] for i in range(2900, 3000)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.15 * sum(r.n_tokens for r in held_out)
-    with pytest.raises(ValueError):
-        class_lm.train_class_model(docs.where("false"))
 
 
 def test_less_frequent_words_get_fitting_classes(spark):
@@ -284,9 +283,52 @@ def test_languages_and_quality_on_held_out_texts(spark, mid_dir):
     assert [r.lang_pred == "und" for r in language_id.identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False, True, False]
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, trained).collect())
     with pytest.raises(ValueError):
-        language_id.train_language_model(docs.where("false"), "lang")
-    with pytest.raises(ValueError):
-        quality.train_quality_model(docs, labels.where("quality = 1"))
+        language_id.train_language_model(docs.withColumn("lang", F.col("doc_id").cast("string")), "lang")
+
+
+def test_models_that_learned_nothing_give_defined_results(spark):
+    docs, none = docs_frame(spark, ["some text", None, "12"]), docs_frame(spark, ["x"]).where("false")
+    found = language_id.identify_languages(docs, language_id.train_language_model(none, "source")).orderBy("doc_id")
+    assert [(r.lang_pred, r.score, r.fits) for r in found.collect()] == [("und", 0, True), ("und", 0, False), ("und", 0, False)]
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    for texts, known, score in ((docs, labels, 1), (docs, labels.selectExpr("doc_id", "0 as quality"), 0), (none, labels, 1)):
+        scored = quality.score_quality(docs, quality.train_quality_model(texts, known))
+        assert [round(r.score, 9) for r in scored.collect()] == [score] * 3
+    model, counts = class_lm.train_class_model(none)
+    scored = class_lm.score_texts(docs, model, counts).collect()
+    assert sorted((r.n_tokens, r.n_known, r.base_score) for r in scored) == [(1, 0, 0), (2, 0, 0), (3, 0, 0)] and all(math.isfinite(r.score) for r in scored)
+    assert class_lm.score_texts(none, model, counts).count() == 0
+
+
+def test_long_texts_give_the_same_answers_in_bounded_memory():
+    """Ten megabytes of words, with 50 languages; the limit holds for what numpy takes besides the text."""
+    rng = np.random.default_rng(1)
+    text = " ".join(rng.choice(WORDS, 2_600_000)).encode()
+    assert len(text) > 10_000_000
+    table = rng.normal(-11, 1, (language_id.FEATURES, 50)).astype(np.float32)
+    model = language_id.LanguageModel([str(i) for i in range(50)], np.zeros(50), table)
+    vectors = quality.index_vectors()
+    used = []
+    for work in (lambda: language_id.predict([text, b"w1"], model, table[0]), lambda: quality.pooled([b"w1 w2", text], vectors)):
+        tracemalloc.start()
+        found = work()
+        used.append(tracemalloc.get_traced_memory()[1] / 1e6)
+        tracemalloc.stop()
+    assert max(used) < 300, used
+    numbers = quality.word_numbers([text])[0]
+    assert np.allclose(found[1], np.bincount(numbers, minlength=quality.WORDS) @ vectors / len(numbers), atol=1e-6)
+
+
+def test_long_texts_are_cut_between_characters():
+    texts = [None, b"short", "ab cde fgh ijk".encode() * 9, "你好😀".encode() * 20, b""]
+    parts = list(language_id.text_parts(texts, 16))
+    joined = [b""] * len(texts)
+    for numbers, run in parts:
+        assert sum(map(len, run)) < 2 * 16 + 16
+        for i, part in zip(numbers, run):
+            part.decode()
+            joined[i] += part
+    assert joined == [t or b"" for t in texts]
 
 
 def test_word_vectors_come_from_unlabelled_texts_too(spark):
