@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 PART_CHARS = 1 << 20  # longer texts are worked through in parts
 BATCH_BYTES = 1 << 25  # ids or texts put out at once
+BATCH_ROWS = 1000  # rows taken from Arrow at once
 NEVER = np.iinfo(np.int64).max
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Two or more white-space characters; between them, each space begins a word.
@@ -136,7 +137,7 @@ def _byte_characters() -> dict[str, int]:
 class Encoder:
     """Encodes texts and remembers the ids of about ``cached_words`` words."""
 
-    def __init__(self, pairs: BytePairs, cached_words: int = 1 << 19):
+    def __init__(self, pairs: BytePairs, cached_words: int = 1 << 17):
         self.pairs, self.limit = pairs, cached_words
         self.cache: dict[str, bytes] = {}  # words at the start of a line or text
         self.spaced: dict[str, bytes] = {}  # words after one space
@@ -211,17 +212,19 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = Encoder(_pairs(held.value))
 
         def ids(texts: list[str | None]) -> Iterator[bytes]:
-            short: list[str] = []
+            short, size = [], 0
             for text in texts:
-                if text and len(text) > PART_CHARS:
+                text = text or ""
+                if len(text) > PART_CHARS:
                     yield from encoder.encode(short)
-                    short = []
+                    short, size = [], 0
                     yield b"".join([found for part in text_parts(text) for found in encoder.encode([part])])
                 else:
-                    short.append(text or "")
-                    if len(short) == 500:
+                    short.append(text)
+                    size += len(text)
+                    if size >= PART_CHARS:
                         yield from encoder.encode(short)
-                        short = []
+                        short, size = [], 0
             yield from encoder.encode(short)
 
         yield from _converted(batches, "text", "ids", pa.binary(), ids)
@@ -258,7 +261,7 @@ def _pairs(tokenizer: str) -> BytePairs:
 
 def _converted(batches: Iterator[pa.RecordBatch], source: str, name: str, kind: pa.DataType, convert: Callable[[list], Iterator]) -> Iterator[pa.RecordBatch]:
     """Each batch with ``name`` made from ``source``, which stays only if it is not a text; large results go out in several batches."""
-    for batch in batches:
+    for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, len(whole), BATCH_ROWS)):
         kept = batch.select([c for c in batch.schema.names if c != "text"])
         first, out, size = 0, [], 0
         for value in convert(batch.column(source).to_pylist()):
