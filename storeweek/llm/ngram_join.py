@@ -7,8 +7,9 @@ Two steps find every pair that is similar enough, without comparing all pairs.
    connected groups go on. N-grams that many documents share are left out of the parts, or
    common passages would connect documents that have nothing else in common. Sets made
    of such n-grams to a large part are cut with them.
-2. Join inside a group. Sets are held in order of size with an index from n-gram to
-   sets, in blocks of positions. A block is skipped when no set in it has a fitting size, or when
+2. Join inside a group. Two linked sets share one of their rarest n-grams, so a set without company there is
+   done at once, and one with few such partners is compared with them alone. The others go through an index
+   from n-gram to sets, held in order of size in blocks of positions. A block is skipped when no set in it has a fitting size, or when
    all its sets are already connected with the one asked. The overlaps of a set are derived from
    those of the set before it by the n-grams in which the two differ, where these are fewer.
 """
@@ -29,6 +30,8 @@ from storeweek.llm.words import hashed_words, mixed, shingles, slices
 
 STEP = 1.5  # ratio between the size classes
 BLOCK = 512  # positions in an index block
+TASK_NGRAMS = 1 << 24  # n-grams of the sets that one task connects, on average
+HELD_LINKS = 1 << 20  # sets whose links a task keeps before it puts them out
 COMMON = 20  # documents that make an n-gram common
 MOST_COMMON = 1 << 20  # common n-grams that are left out at most; any choice gives the same links
 MANY = 0.3  # share of common n-grams from which a set is cut with them
@@ -45,10 +48,10 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, width))
     sets = stored(_hashed_sets(docs, width), "ngram-sets")
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
-    # Every task names a set once, so one task per core keeps the links of large groups few. It takes its
-    # partitions one after the other, each sorted by itself, so that a sort fits in memory.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    agreeing = _parts(docs, width, percent, common).repartition("part").sortWithinPartitions("part").coalesce(cores).mapInArrow(_chain, "a long, b long")
+    # Every task names a set about once, so few tasks keep the links of large groups few; their number follows the
+    # n-grams. A task takes its partitions one after the other, each sorted by itself, so that a sort fits in memory.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, (distinct.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_NGRAMS)
+    agreeing = _parts(docs, width, percent, common).repartition("part").sortWithinPartitions("part").coalesce(tasks).mapInArrow(_chain, "a long, b long")
     groups = connected_components(agreeing)
     asked = distinct.join(groups, distinct.set_id == groups.node).select("set_id", "first", "n_shingles", "component")
     blocks = pair_blocks(asked, "component", F.col("set_id"), F.col("n_shingles"), 2_000_000)
@@ -208,13 +211,16 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Connect the sets of equal parts, which follow each other; one link per set and task at most."""
+    """Connect the sets of equal parts, which follow each other; one link per set and ``HELD_LINKS`` sets at most."""
     forest, last = Forest(), (np.zeros(0, np.int64), np.zeros(0, np.int64))
     for batch in batches:
         part, key = (np.concatenate((x, batch.column(k).to_numpy())) for k, x in enumerate(last))
         same = (part[1:] == part[:-1]) & (key[1:] != key[:-1])
         for a, b in np.unique(np.sort(np.stack((key[:-1][same], key[1:][same]), 1), axis=1), axis=0).tolist():
             forest.link(a, b)
+        if len(forest.parent) > HELD_LINKS:
+            yield _links(forest.edges())
+            forest = Forest()
         last = part[-1:], key[-1:]
     yield _links(forest.edges())
 
@@ -252,35 +258,87 @@ def similar_sets(sets: list[np.ndarray], percent: int, parts: np.ndarray | None
     size = np.array([len(sets[i]) for i in order])
     parts = np.zeros(n, int) if parts is None else parts[order]
     across = len(np.unique(parts)) > 1
-    _, grams = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    shared = np.bincount(grams) > 1
-    ends = np.cumsum(size)
-    # N-grams of one set alone can't overlap; sizes still count them.
-    held = [np.sort(g[shared[g]]) for g in np.split(grams, ends[:-1])]
-    blocks = [_Block(held, at, min(at + BLOCK, n), len(shared)) for at in range(0, n, BLOCK)]
+    _, grams, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    # N-grams are numbered from rare to common. Those of one set alone can't overlap; sizes still count them.
+    number = np.argsort(np.argsort(times, kind="stable"))
+    alone = int((times == 1).sum())
+    runs = [np.sort(g) for g in np.split(number[grams], np.cumsum(size)[:-1])]
+    held = [g[g >= alone] for g in runs]
+    rare = _RareIndex([g[: len(g) + 1 + -len(g) * percent // 100] for g in runs], held, alone, len(times))
+    blocks: dict[int, _Block] = {}
     forest, group = Forest(), np.arange(n)
+
+    def connect(others: np.ndarray) -> None:
+        for g in np.unique(others[others != group[i]]).tolist():
+            low, high = sorted((int(group[i]), g))
+            forest.link(low, high)
+            group[group == high] = low
+
     for i in range(n):
         end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
-        for block in blocks[i // BLOCK : -(-end // BLOCK)]:
-            span = slice(max(block.start, i + 1), min(block.end, end))
+        near = rare.partners(i, n // 4)
+        if near is not None:
+            near = near[(near < end) & (group[near] != group[i])]
+            if across:
+                near = near[parts[near] != parts[i]]
+            if len(near):
+                overlap = rare.overlaps(i, near)
+                connect(group[near[overlap * 100 >= percent * (size[i] + size[near] - overlap)]])
+            continue
+        for at in range(i // BLOCK * BLOCK, end, BLOCK):
+            span = slice(max(at, i + 1), min(at + BLOCK, end))
             if span.start >= span.stop or not across and (group[span] == group[i]).all():
                 continue
+            if at not in blocks:
+                blocks[at] = _Block(held, at, min(at + BLOCK, n))
+            block = blocks[at]
             overlap = block.overlaps(i)[span.start - block.start : span.stop - block.start]
             found = overlap * 100 >= percent * (size[i] + size[span] - overlap)
             if across:
                 found &= parts[span] != parts[i]
-            new = np.unique(group[span][found])
-            for g in new[new != group[i]].tolist():
-                low, high = sorted((int(group[i]), g))
-                forest.link(low, high)
-                group[group == high] = low
+            connect(group[span][found])
     return [(int(order[a]), int(order[b])) for a, b in forest.edges()]
 
 
+def _places(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``first`` and are ``n`` long, one after the other."""
+    return np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+
+
+class _RareIndex:
+    """Finds the sets that share one of a set's rarest n-grams, ``heads``; sets are asked for in order."""
+
+    def __init__(self, heads: list[np.ndarray], held: list[np.ndarray], alone: int, n_grams: int) -> None:
+        self.heads = [h[h >= alone] for h in heads]
+        grams = np.concatenate(self.heads)
+        self.owner = np.repeat(np.arange(len(heads)), [len(h) for h in self.heads])[np.argsort(grams, kind="stable")]
+        self.last = np.cumsum(np.bincount(grams, minlength=n_grams))
+        self.first = np.concatenate(([0], self.last[:-1]))
+        self.size = np.array([len(h) for h in held])
+        self.start, self.grams = np.cumsum(self.size) - self.size, np.concatenate(held)
+        self.mine = np.zeros(n_grams, bool)
+
+    def partners(self, i: int, most: int) -> np.ndarray | None:
+        """Later sets that share a rare n-gram with set ``i``; None if the index lists hold more than ``most`` entries."""
+        head = self.heads[i]
+        self.first[head] += 1  # the sets before have done the same, so this entry is that of set i
+        n = self.last[head] - self.first[head]
+        return np.unique(self.owner[_places(self.first[head], n)]) if n.sum() <= most else None
+
+    def overlaps(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Overlap of set ``i`` with each of ``others``."""
+        own = self.grams[self.start[i] : self.start[i] + self.size[i]]
+        self.mine[own] = True
+        n = self.size[others]
+        found = np.add.reduceat(self.mine[self.grams[_places(self.start[others], n)]], np.cumsum(n) - n, dtype=np.int64)
+        self.mine[own] = False
+        return found
+
+
 class _Block:
     """Index lists of the sets at the positions from ``start`` to ``end``."""
 
-    def __init__(self, held: list[np.ndarray], start: int, end: int, n_grams: int) -> None:
+    def __init__(self, held: list[np.ndarray], start: int, end: int) -> None:
         self.held, self.start, self.end = held, start, end
         grams = np.concatenate(held[start:end])
         owner = np.repeat(np.arange(end - start), [len(h) for h in held[start:end]])
@@ -292,9 +350,7 @@ class _Block:
     def _count(self, grams: np.ndarray) -> np.ndarray:
         """How many of ``grams`` each set of the block has."""
         first, last = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
-        n = last - first
-        places = np.arange(n.sum()) + np.repeat(first - np.concatenate(([0], np.cumsum(n)[:-1])), n)
-        return np.bincount(self.owner[places], minlength=len(self.counts))
+        return np.bincount(self.owner[_places(first, last - first)], minlength=len(self.counts))
 
     def overlaps(self, i: int) -> np.ndarray:
         """Overlap of set ``i`` with each set of the block, from those asked for before where that is less work."""
