@@ -17,6 +17,7 @@ JOB_MODULES = (
     "storeweek.plans.delivery_jobs",
     "storeweek.plans.warehouse_jobs",
     "storeweek.plans.mart_jobs",
+    "storeweek.plans.planning_jobs",
     "storeweek.plans.batch_jobs",
 )
 
