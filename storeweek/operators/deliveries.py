@@ -9,9 +9,13 @@ depend on the order in which files are processed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeweek.schemas import SALES_FIELDS
+
 KEY = ["store", "dept", "date"]
 ORDER = ["arrived_at", "file_path", "line_no"]
 
@@ -93,3 +97,25 @@ def sales_corrections(typed_lines: DataFrame) -> DataFrame:
         F.col("_last.weekly_sales").alias("last_amount"),
         (F.col("_last.weekly_sales") - F.col("_first.weekly_sales")).alias("delta"),
     )
+
+
+def first_arrivals(new: DataFrame, kept: DataFrame, delay: dt.timedelta) -> DataFrame:
+    """The clean rows of ``new`` that are no copies: none equal to them arrived within ``delay`` and stayed.
+
+    Both frames hold clean sales rows with ``arrived_at``; ``kept`` are rows that stayed earlier. Equal rows of ``new``
+    are taken in order of arrival, and those that arrived together are one. A row without an arrival time counts as arrived in 1970.
+    """
+    reach = delay // dt.timedelta(microseconds=1)
+    arrived, never = F.coalesce(F.unix_micros("arrived_at"), F.lit(0)), F.lit(None).cast("bigint")
+    times = new.select(*SALES_FIELDS, arrived.alias("came"), never.alias("held")).unionByName(
+        kept.select(*SALES_FIELDS, never.alias("came"), arrived.alias("held"))
+    )
+    # Copies shrink to their distinct arrival times before the shuffle, so a row sent again and again stays small.
+    rows = times.groupBy(*SALES_FIELDS).agg(F.array_sort(F.collect_set("came")).alias("came"), F.collect_set("held").alias("held"))
+
+    def add(stayed, time):
+        is_copy = F.exists(F.concat(stayed, F.col("held")), lambda other: F.abs(time - other) <= reach)
+        return F.when(is_copy, stayed).otherwise(F.array_append(stayed, time))
+
+    stayed = F.aggregate("came", F.array().cast("array<bigint>"), add)
+    return rows.select(*SALES_FIELDS, F.explode(stayed).alias("time")).select(*SALES_FIELDS, F.timestamp_micros("time").alias("arrived_at"))

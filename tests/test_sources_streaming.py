@@ -4,6 +4,8 @@ small landed lines built by the test (made-up rows, including odd ones)."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import pathlib
 import tempfile
 
 import pytest
@@ -174,7 +176,7 @@ def test_dedup_by_arrival_drops_only_copies_within_the_delay(spark):
     for i, rows in enumerate(deliveries_in_order):
         write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
         ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", dt.timedelta(days=7), 1)
-    got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/out")
+    got = ingest.read_first_arrivals(spark, f"{root}/out")
     counts = {r["store"]: r["n"] for r in got.groupBy("store").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {1: 2, 2: 1}
 
@@ -191,11 +193,41 @@ def test_dedup_by_arrival_keeps_new_rows_however_late(spark):
     for i, rows in enumerate(deliveries_out_of_order):
         write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
         ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
-    got = spark.read.schema(CLEAN_SALES).parquet(f"{root}/out")
+    got = ingest.read_first_arrivals(spark, f"{root}/out")
     typed = clean.clean_sales(spark.createDataFrame([newest, late + (T0,)], SCHEMA))
     assert_same_bag(spark_rows(got), spark_rows(typed))
 
 
+def test_first_arrivals_compare_with_rows_that_stayed(spark):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    row = (1, 7, dt.date(2024, 1, 5), decimal.Decimal("10.00"), 0)
+    empty = (None, None, None, None, None)
+    schema = "store bigint, dept int, date date, weekly_sales decimal(18,2), isholiday int, arrived_at timestamp"
+    # The row of day 12 is within a week of day 6, but that one is a copy itself.
+    new = [row + (day(n),) for n in (0, 0, 6, 12, 30, 45)] + [empty + (None,), empty + (None,)]
+    kept = [row + (day(33),), (2,) + row[1:] + (day(0),)]
+    got = deliveries.first_arrivals(spark.createDataFrame(new, schema), spark.createDataFrame(kept, schema), dt.timedelta(days=7))
+    stayed = [r["arrived_at"] for r in got.where("store = 1").orderBy("arrived_at").collect()]
+    assert stayed == [day(0), day(12), day(45)]
+    assert got.where("store is null").count() == 1 and got.count() == 4
+
+
+def test_dedup_by_arrival_reads_only_days_within_the_delay(spark):
+    root = tempfile.mkdtemp(prefix="storeweek-dedup-days-")
+    for i, days in enumerate((0, 40)):
+        line = (f"landing/sales/{i}.csv", 2, "1", "7", "05/01/2024", "10.00", "False", T0 + dt.timedelta(days=days))
+        write_landed_csv(spark.createDataFrame([line], SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS)
+        ingest.dedup_by_arrival(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+        # Unreadable once stored: a later batch fails if it opens a day too far back.
+        if i == 0:
+            for part in pathlib.Path(f"{root}/out").rglob("*.parquet"):
+                whole = part.read_bytes()
+                part.write_bytes(b"not a Parquet file")
+                part.with_name(f".{part.name}.crc").unlink()
+    part.write_bytes(whole)
+    assert ingest.read_first_arrivals(spark, f"{root}/out").count() == 2
+
+
 def test_new_checkpoint_goes_on_from_an_existing_result_table(spark):
     root = tempfile.mkdtemp(prefix="storeweek-restart-")
     rows = [(f"landing/sales/{i}.csv", 2, str(i), "7", "05/01/2024", "10.00", "False", T0 + dt.timedelta(days=i)) for i in range(3)]
