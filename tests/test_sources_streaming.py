@@ -3,6 +3,7 @@ small landed lines built by the test (made-up rows, including odd ones)."""
 
 from __future__ import annotations
 
+import json
 import datetime as dt
 import decimal
 import pathlib
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from storeweek.operators import clean, deliveries, reports
 from storeweek.plans.warehouse_jobs import write_sales_by_year
 from storeweek.schemas import CLEAN_SALES, SALES_FIELDS
+from storeweek.session import scratch_root
 from storeweek.sources import landing, warehouse
 from storeweek.sources.csv import write_landed_csv
 from storeweek.streaming import ingest
@@ -275,3 +277,18 @@ def test_landing_files_ingest_and_manifest(spark):
     assert gathered.select("file_path").distinct().count() == 2
     manifest = {os.path.relpath(r["path"].replace("file:", ""), root): r["n_lines"] for r in file_manifest(spark, root).collect()}
     assert manifest == {"2024/w1/a.csv": 2, "resent/w1/a.csv": 1, "2024/w2/empty.csv": 0}
+
+
+@pytest.mark.parametrize("own", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+def test_stream_state_lives_on_disk_unless_the_session_says_otherwise(spark, lines, own):
+    key, root = "spark.sql.streaming.stateStore.providerClass", scratch_root(spark, "test-state")
+    write_landed_csv(lines.limit(20), f"{root}/landing", SALES_FIELDS)
+    if own:
+        spark.conf.set(key, own)
+    try:
+        ingest.incremental_clean(spark, f"{root}/landing", f"{root}/clean", f"{root}/ckpt")
+        assert spark.conf.get(key, None) == own
+    finally:
+        spark.conf.unset(key)
+    used = json.loads(spark.read.text(f"{root}/ckpt/offsets/0").collect()[1][0])["conf"][key]
+    assert used == (own or ingest.STATE_ON_DISK["providerClass"])
