@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from storeweek.functions import normalize_flag, parse_amount, parse_date, parse_int, parse_measure
 
+TASK_LINES = 1_000_000  # landed lines in a partition of store-weeks, on average
+
 
 def typed_sales_columns(df: DataFrame) -> list[Column]:
     """The five typed sales columns of a frame of text (or already typed) fields."""
@@ -62,10 +64,13 @@ def clean_store_weeks(raw: DataFrame, columns: list[Column]) -> DataFrame:
 
     ``columns`` are the typed columns of the feed. Equal rows share a store-week, so they meet, and grouping
     or joining on store and date needs no further shuffle. Rows without one of the two go first: all
-    of them would land in few partitions.
+    of them would land in few partitions. The lines are counted first, so that the partitions of a large feed
+    grow in number and not in size: the aggregates that follow hold the rows of a partition in memory.
     """
-    typed = raw.select(*columns)
-    return typed.where(F.col("store").isNotNull() & F.col("date").isNotNull()).repartition("store", "date").distinct()
+    typed = raw.select(*columns).where(F.col("store").isNotNull() & F.col("date").isNotNull())
+    tasks = raw.count() // TASK_LINES
+    spread = (tasks,) if tasks > raw.sparkSession.sparkContext.defaultParallelism else ()
+    return typed.repartition(*spread, "store", "date").distinct()
 
 
 def typed_feature_columns(df: DataFrame) -> list[Column]:

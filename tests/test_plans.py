@@ -56,3 +56,13 @@ def test_store_weeks_are_shuffled_once_per_feed(spark, name, feeds_read):
 
     plan = getattr(report_jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == feeds_read
+
+
+def test_partitions_of_store_weeks_follow_the_lines(spark, monkeypatch):
+    from storeweek.operators import clean
+
+    text = ["id % 50 store", "id % 7 dept", "date '2019-01-04' + cast(id % 3 as int) date", "id weekly_sales", "id % 2 isholiday"]
+    feed = spark.range(5_000).selectExpr(*text).selectExpr("string(store)", "string(dept)", "string(date)", "string(weekly_sales)", "string(isholiday)")
+    monkeypatch.setattr(clean, "TASK_LINES", 100)
+    rows = clean.clean_store_weeks(feed, clean.typed_sales_columns(feed))
+    assert rows.rdd.getNumPartitions() == 50 and rows.count() == 5_000
