@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storeweek.functions import total_markdown
 from storeweek.schemas import FEATURE_FIELDS, SALES_FIELDS
+from storeweek.session import scratch_root
+from storeweek.sources.warehouse import write_dataset
 
 AMOUNTS = {"sales": (SALES_FIELDS, lambda: F.coalesce(F.col("weekly_sales"), F.lit(0))), "features": (FEATURE_FIELDS, total_markdown)}
 
@@ -39,23 +41,27 @@ def resent_files(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
     Returns ``file_path``, ``original_path``, ``n_lines`` and ``days_later`` for every other file. Files are first
     matched by the number of their lines and two sums of line hashes, however large they are. The
-    lines of matching files are then compared themselves; a pair that differs is not listed.
+    lines of matching files are then compared themselves; a pair that differs is not listed. The matches are stored under the
+    session's checkpoint folder, so that this comparison moves the lines of these files only.
     """
     text = [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
-    distinct = lines.select("file_path", "arrived_at", *text).groupBy("file_path", *fields).agg(F.count("*").alias("n"), F.min("arrived_at").alias("arrived_at"))
+    landed = lines.select("file_path", "arrived_at", *text)
+    distinct = landed.groupBy("file_path", *fields).agg(F.count("*").alias("n"), F.min("arrived_at").alias("arrived_at"))
     hashes = [F.sum(F.xxhash64(*fields, F.lit(seed)).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
     files = distinct.groupBy("file_path").agg(F.count("*").alias("n_different"), *hashes, F.sum("n").alias("n_lines"), F.min("arrived_at").alias("arrived_at"))
     alike = Window.partitionBy("n_different", "sum1", "sum2").orderBy("arrived_at", "file_path")
     first = F.first(F.struct("file_path", "arrived_at")).over(alike)
-    found = files.withColumn("original", first).where("file_path != original.file_path").select(
+    matches = files.withColumn("original", first).where("file_path != original.file_path").select(
         "file_path",
         F.col("original.file_path").alias("original_path"),
         "n_lines",
         F.floor((F.unix_micros("arrived_at") - F.unix_micros("original.arrived_at")) / F.lit(86_400_000_000)).cast("int").alias("days_later"),
         "n_different",
     )
-    own = distinct.join(found.select("file_path", "original_path"), "file_path").select("file_path", F.col("original_path").alias("other"), *fields)
-    theirs = distinct.select(F.col("file_path").alias("other"), *fields)
+    found = write_dataset(matches, scratch_root(lines.sparkSession, "alike-files"))
+    own = landed.join(found.select("file_path", "original_path"), "file_path").select("file_path", F.col("original_path").alias("other"), *fields).distinct()
+    originals = found.select(F.col("original_path").alias("file_path")).distinct()
+    theirs = landed.join(originals, "file_path", "left_semi").select(F.col("file_path").alias("other"), *fields)
     shared = own.join(theirs, ["other", *fields], "left_semi").groupBy("file_path").agg(F.count("*").alias("n_shared"))
     return found.join(shared, "file_path").where("n_shared = n_different").drop("n_shared", "n_different")
 

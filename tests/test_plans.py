@@ -66,3 +66,31 @@ def test_partitions_of_store_weeks_follow_the_lines(spark, monkeypatch):
     monkeypatch.setattr(clean, "TASK_LINES", 100)
     rows = clean.clean_store_weeks(feed, clean.typed_sales_columns(feed))
     assert rows.rdd.getNumPartitions() == 50 and rows.count() == 5_000
+
+
+@pytest.fixture
+def large_feeds(spark, monkeypatch):
+    """A folder of made-up feeds that count as large: 4,000 sales lines and 80 lines of conditions."""
+    from storeweek.operators import clean
+    from storeweek.session import scratch_root
+
+    folder = scratch_root(spark, "large-feeds")
+    week = ["string(id % 40) store", "string(date '2024-01-05' + 7 * cast(id div 40 % 2 as int)) date", "'false' isholiday", "timestamp '2024-02-01' arrived_at", "string(id div 80) file_path", "int(id) line_no"]
+    spark.range(4_000).selectExpr(*week, "string(id div 80) dept", "string(id) weekly_sales").write.parquet(f"{folder}/sales_feed.parquet")
+    others = ["temperature", "fuel_price", *(f"markdown{i}" for i in range(1, 6)), "cpi"]
+    spark.range(80).selectExpr(*week, *(f"'1' {c}" for c in others), "'9' unemployment").write.parquet(f"{folder}/feature_feed.parquet")
+    spark.range(40).selectExpr("id store", "'A' type", "id size", "timestamp '2024-01-01' updated_at").write.parquet(f"{folder}/store_master.parquet")
+    monkeypatch.setattr(clean, "TASK_LINES", 100)
+    return folder
+
+
+def test_resent_files_move_all_lines_once(spark, large_feeds):
+    from storeweek.operators import reconcile
+    from storeweek.schemas import SALES_FIELDS
+    from storeweek.sources import feeds
+
+    lines = feeds.sales_feed(spark, large_feeds)
+    again = lines.where("file_path = '3'").selectExpr("'4_again' file_path", "arrived_at", *SALES_FIELDS)
+    found = reconcile.resent_files(lines.select(again.columns).unionByName(again), SALES_FIELDS)
+    assert [tuple(r) for r in found.collect()] == [("4_again", "3", 80, 0)]
+    assert "alike-files" in " ".join(found.inputFiles())
