@@ -9,12 +9,12 @@ a clean table again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeweek.functions import normalize_flag, parse_amount, parse_date, parse_int, parse_measure
 
-TASK_LINES = 1_000_000  # landed lines in a partition of store-weeks, on average
+TASK_LINES = 1_000_000  # landed lines in a partition of a large feed, on average
 
 
 def typed_sales_columns(df: DataFrame) -> list[Column]:
@@ -59,18 +59,41 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.select(*typed_sales_columns(raw)).distinct()
 
 
-def clean_store_weeks(raw: DataFrame, columns: list[Column]) -> DataFrame:
+def partitions_for(spark: SparkSession, lines: int) -> tuple[int, ...]:
+    """The number of partitions for a feed of so many lines, or none where Spark's own choice is fine enough.
+
+    Partitions of large feeds grow in number and not in size, since aggregates and joins hold the rows of a partition in memory.
+    """
+    tasks = lines // TASK_LINES
+    return (tasks,) if tasks > spark.sparkContext.defaultParallelism else ()
+
+
+def distinct_rows(typed: DataFrame, lines: int) -> DataFrame:
+    """The distinct rows of a typed feed of so many ``lines``.
+
+    Rows of large feeds are dealt out first: a distinct that begins in the reading tasks holds all rows of a file part there.
+    """
+    spread = partitions_for(typed.sparkSession, lines)
+    return (typed.repartition(*spread, *typed.columns) if spread else typed).distinct()
+
+
+def distinct_by_store_week(typed: DataFrame, lines: int) -> DataFrame:
+    """The distinct rows of a typed feed of so many ``lines``, each store-week in one partition.
+
+    Equal rows share a store-week, so they meet, and grouping or joining on store and date needs no further shuffle. For a
+    join, give both sides the same ``lines``: with different numbers of partitions, one side would move again.
+    """
+    return typed.repartition(*partitions_for(typed.sparkSession, lines), "store", "date").distinct()
+
+
+def clean_store_weeks(raw: DataFrame, columns: list[Column], lines: int | None = None) -> DataFrame:
     """The distinct clean rows that have a store and a date, each store-week in one partition.
 
-    ``columns`` are the typed columns of the feed. Equal rows share a store-week, so they meet, and grouping
-    or joining on store and date needs no further shuffle. Rows without one of the two go first: all
-    of them would land in few partitions. The lines are counted first, so that the partitions of a large feed
-    grow in number and not in size: the aggregates that follow hold the rows of a partition in memory.
+    ``columns`` are the typed columns of the feed; ``lines`` is as in ``distinct_by_store_week``, by default those of the feed.
+    Rows without one of the two go first: all of them would land in few partitions.
     """
     typed = raw.select(*columns).where(F.col("store").isNotNull() & F.col("date").isNotNull())
-    tasks = raw.count() // TASK_LINES
-    spread = (tasks,) if tasks > raw.sparkSession.sparkContext.defaultParallelism else ()
-    return typed.repartition(*spread, "store", "date").distinct()
+    return distinct_by_store_week(typed, raw.count() if lines is None else lines)
 
 
 def typed_feature_columns(df: DataFrame) -> list[Column]:

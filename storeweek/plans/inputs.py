@@ -10,12 +10,26 @@ from storeweek.sources import feeds
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales rows (the clean_sales result)."""
-    return clean.clean_sales(feeds.sales_feed(spark, folder))
+    feed = feeds.sales_feed(spark, folder)
+    return clean.distinct_rows(clean.type_sales_lines(feed), feed.count())
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
     """Clean features rows (the clean_features result)."""
-    return clean.clean_features(feeds.feature_feed(spark, folder))
+    feed = feeds.feature_feed(spark, folder)
+    return clean.distinct_rows(clean.type_feature_lines(feed), feed.count())
+
+
+def sales_by_store_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales rows, each store-week in one partition."""
+    feed = feeds.sales_feed(spark, folder)
+    return clean.distinct_by_store_week(clean.type_sales_lines(feed), feed.count())
+
+
+def features_by_store_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean features rows, partitioned like ``sales_by_store_week``."""
+    feed = feeds.feature_feed(spark, folder)
+    return clean.distinct_by_store_week(clean.type_feature_lines(feed), feeds.sales_feed(spark, folder).count())
 
 
 def store_week_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +39,9 @@ def store_week_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_week_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean features rows with a store and a date, partitioned by both."""
+    """Clean features rows with a store and a date, partitioned like ``store_week_sales``, which they are joined with."""
     feed = feeds.feature_feed(spark, folder)
-    return clean.clean_store_weeks(feed, clean.typed_feature_columns(feed))
+    return clean.clean_store_weeks(feed, clean.typed_feature_columns(feed), feeds.sales_feed(spark, folder).count())
 
 
 def stores(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,15 @@ def large_feeds(spark, monkeypatch):
     return folder
 
 
+@pytest.mark.parametrize("name,shuffles", [("high_unemployment_sales", 3)])
+def test_large_sales_stay_in_place_for_the_join_with_features(spark, large_feeds, name, shuffles):
+    from storeweek.plans import report_jobs
+
+    result = getattr(report_jobs, name)(spark, large_feeds)
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+    assert result.count() == {"high_unemployment_sales": 2_000, "sales_with_features": 4_000}[name]
+
+
 def test_resent_files_move_all_lines_once(spark, large_feeds):
     from storeweek.operators import reconcile
     from storeweek.schemas import SALES_FIELDS
