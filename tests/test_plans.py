@@ -84,7 +84,7 @@ def large_feeds(spark, monkeypatch):
     return folder
 
 
-@pytest.mark.parametrize("name,shuffles", [("high_unemployment_sales", 3)])
+@pytest.mark.parametrize("name,shuffles", [("high_unemployment_sales", 3), ("sales_with_features", 2)])
 def test_large_sales_stay_in_place_for_the_join_with_features(spark, large_feeds, name, shuffles):
     from storeweek.plans import report_jobs
 
