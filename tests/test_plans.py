@@ -93,6 +93,14 @@ def test_large_sales_stay_in_place_for_the_join_with_features(spark, large_feeds
     assert result.count() == {"high_unemployment_sales": 2_000, "sales_with_features": 4_000}[name]
 
 
+def test_clean_rows_of_large_feeds_are_dealt_out_before_they_are_compared(spark, large_feeds):
+    from storeweek.plans import analysis_jobs, inputs
+
+    rows = inputs.sales(spark, large_feeds)
+    assert rows.rdd.getNumPartitions() == 40 and rows.count() == 4_000
+    assert analysis_jobs.dept_store_coverage(spark, large_feeds).where("n_stores = 40 and n_weeks = 2 and n_store_weeks = 80").count() == 50
+
+
 def test_resent_files_move_all_lines_once(spark, large_feeds):
     from storeweek.operators import reconcile
     from storeweek.schemas import SALES_FIELDS
