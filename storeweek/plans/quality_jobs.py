@@ -27,8 +27,8 @@ def validate_features_rows(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the counts of every check as a dataset and return it read back."""
     counts = quality.data_quality_report(
-        inputs.sales(spark, folder),
-        inputs.features(spark, folder),
+        inputs.sales_by_store_week(spark, folder),
+        inputs.features_by_store_week(spark, folder),
         inputs.stores(spark, folder),
         feeds.store_master(spark, folder),
     )

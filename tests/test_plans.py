@@ -101,6 +101,13 @@ def test_clean_rows_of_large_feeds_are_dealt_out_before_they_are_compared(spark,
     assert analysis_jobs.dept_store_coverage(spark, large_feeds).where("n_stores = 40 and n_weeks = 2 and n_store_weeks = 80").count() == 50
 
 
+def test_counts_per_store_week_need_no_further_shuffle(spark, large_feeds):
+    from storeweek.plans import inputs
+
+    joined = inputs.sales_by_store_week(spark, large_feeds).groupBy("store", "dept", "date").count().join(inputs.features_by_store_week(spark, large_feeds), ["store", "date"], "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_resent_files_move_all_lines_once(spark, large_feeds):
     from storeweek.operators import reconcile
     from storeweek.schemas import SALES_FIELDS
