@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeweek.operators import analysis, estimates, learning, reports
 from storeweek.plans import inputs
+from storeweek.session import scratch_root
+from storeweek.sources.warehouse import write_dataset
 
 
 def yoy_store_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +108,9 @@ def store_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_sales_model(spark: SparkSession, folder: str) -> DataFrame:
-    s = inputs.sales(spark, folder)
-    f = inputs.features(spark, folder)
-    return learning.weekly_sales_model(reports.sales_with_features(s, f), inputs.stores(spark, folder))
+    rows = reports.sales_with_features(inputs.store_week_sales(spark, folder), inputs.store_week_features(spark, folder))
+    known = write_dataset(rows, scratch_root(spark, "model-rows"))  # read by every step of the fit
+    return learning.weekly_sales_model(known, inputs.stores(spark, folder))
 
 
 def dept_offer_lift(spark: SparkSession, folder: str) -> DataFrame:

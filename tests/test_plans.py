@@ -108,6 +108,13 @@ def test_counts_per_store_week_need_no_further_shuffle(spark, large_feeds):
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
+def test_weekly_sales_model_joins_its_rows_once(spark, large_feeds):
+    from storeweek.plans import analysis_jobs
+
+    read = " ".join(analysis_jobs.weekly_sales_model(spark, large_feeds).inputFiles())
+    assert "model-rows" in read and "sales_feed" not in read
+
+
 def test_resent_files_move_all_lines_once(spark, large_feeds):
     from storeweek.operators import reconcile
     from storeweek.schemas import SALES_FIELDS
