@@ -4,6 +4,7 @@ small landed lines built by the test (made-up rows, including odd ones)."""
 from __future__ import annotations
 
 import json
+import os
 import datetime as dt
 import decimal
 import pathlib
@@ -292,3 +293,21 @@ def test_stream_state_lives_on_disk_unless_the_session_says_otherwise(spark, lin
         spark.conf.unset(key)
     used = json.loads(spark.read.text(f"{root}/ckpt/offsets/0").collect()[1][0])["conf"][key]
     assert used == (own or ingest.STATE_ON_DISK["providerClass"])
+
+
+def test_incremental_ingest_repeats_a_failed_batch_without_doubling(spark, lines, monkeypatch):
+    root = tempfile.mkdtemp(prefix="storeweek-stream-")
+    write_landed_csv(lines, f"{root}/landing", SALES_FIELDS)
+    run = lambda: ingest.incremental_clean(spark, f"{root}/landing", f"{root}/clean", f"{root}/ckpt")
+
+    def fail(rows):
+        raise OSError("made-up failure after the batch was stored")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(lines), "unpersist", fail)
+        with pytest.raises(Exception, match="made-up failure"):
+            run()
+    assert any(name.startswith("month=") for name in os.listdir(f"{root}/ckpt/seen/batch=0"))
+    run()
+    run()
+    assert_same_bag(spark_rows(spark.read.schema(CLEAN_SALES).parquet(f"{root}/clean")), spark_rows(clean.clean_sales(lines)))
