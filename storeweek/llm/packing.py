@@ -72,7 +72,6 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
     ends = np.zeros(model.get_vocab_size(), bool)
     ends[[i for token, i in model.get_vocab().items() if token.endswith("</w>")]] = True
     cache: dict[str, bytes] = {}
-    letters: dict[str, bytes] = {}
 
     def encode_letters(words: list[str]) -> None:
         """Encode words of letters together; each gives the ids up to one word end."""
@@ -80,10 +79,10 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
         at = np.flatnonzero(ends[ids]) + 1
         if len(at) == len(words) and at[-1] == len(ids):
             data, at = ids.tobytes(), (4 * at).tolist()
-            letters.update(zip(words, (data[a:b] for a, b in zip([0, *at], at))))
+            cache.update(zip(words, (data[a:b] for a, b in zip([0, *at], at))))
         else:
             for word, found in zip(words, model.encode_batch_fast(words, add_special_tokens=False)):
-                letters[word] = np.array(found.ids, "<u4").tobytes()
+                cache[word] = np.array(found.ids, "<u4").tobytes()
 
     def learn(words: set[str]) -> None:
         # Closing signs are split from letters in any case, and case never matters.
@@ -96,13 +95,13 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
                 signs.append(word[len(core) :])
             else:
                 other.append(word)
-        if fresh := list(set(cores).difference(letters)):
+        if fresh := list(set(cores).difference(cache)):
             encode_letters(fresh)
         other += set(signs).difference(cache)
         for word, found in zip(other, model.encode_batch_fast(other, add_special_tokens=False)):
             cache[word] = np.array(found.ids, "<u4").tobytes()
         for word, core, closing in zip(split, cores, signs):
-            cache[word] = letters[core] + cache[closing] if closing else letters[core]
+            cache[word] = cache[core] + cache[closing] if closing else cache[core]
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
         # In Latin-1 texts, lower-casing early leaves fewer different words. It changes no id, save where it would make a special token like <|endoftext|>.
@@ -111,7 +110,6 @@ def _encoder(tokenizer: str, cached_words: int) -> Callable[[list[bytes]], Itera
         every = {w for run in words for w in run}
         if len(cache) > cached_words:
             cache.clear()
-            letters.clear()
         if new := every.difference(cache):
             learn(new)
         for run in words:
