@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storeweek.functions import normalize_flag, parse_amount, parse_date, parse_int, parse_measure
 
-TASK_LINES = 1_000_000  # landed lines in a partition of a large feed, on average
+TASK_LINES = 250_000  # landed lines in a partition of a large feed, on average
 
 
 def typed_sales_columns(df: DataFrame) -> list[Column]:

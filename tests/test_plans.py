@@ -125,3 +125,9 @@ def test_resent_files_move_all_lines_once(spark, large_feeds):
     found = reconcile.resent_files(lines.select(again.columns).unionByName(again), SALES_FIELDS)
     assert [tuple(r) for r in found.collect()] == [("4_again", "3", 80, 0)]
     assert "alike-files" in " ".join(found.inputFiles())
+
+
+def test_partitions_of_large_feeds_hold_few_lines(spark):
+    from storeweek.operators import clean
+
+    assert clean.partitions_for(spark, 65_000_000)[0] >= 250
