@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeweek.functions import money_mean, safe_ratio, total_markdown, unix_day
 from storeweek.functions.money import MARKDOWNS
-from storeweek.operators import reports
+from storeweek.operators import clean, reports
 from storeweek.operators.ranking import rank_desc
 
 
@@ -135,14 +135,21 @@ def store_rank_by_year(sales: DataFrame) -> DataFrame:
     return ranked.select("year", "store", "total_sales", "sales_rank", F.col("group_size").alias("n_stores"))
 
 
-def dept_store_coverage(sales: DataFrame) -> DataFrame:
-    """How widely each department is carried: stores, weeks and store-weeks with sales."""
-    s = sales.where(_not_null("dept", "weekly_sales"))
-    pair = F.when(_not_null("store", "date"), F.struct("store", "date"))
-    return s.groupBy("dept").agg(
-        F.count_distinct("store").alias("n_stores"),
+def dept_store_coverage(sales: DataFrame, lines: int = 0) -> DataFrame:
+    """How widely each department is carried: stores, weeks and store-weeks with sales.
+
+    The rows of a store meet in one partition, so its departments are counted there and only weeks are compared across
+    partitions. Rows without a store are dealt out by date. ``lines`` is the size of the feed, as in ``clean.distinct_rows``.
+    """
+    apart = F.when(F.col("store").isNull(), F.col("date"))
+    s = sales.where(_not_null("dept", "weekly_sales")).select("dept", "store", "date", apart.alias("apart"))
+    by_store = s.repartition(*clean.partitions_for(sales.sparkSession, lines), "store", "apart")
+    carried = by_store.groupBy("dept", "store", "apart").agg(F.collect_set("date").alias("dates"))
+    weeks = carried.select("dept", "store", F.posexplode_outer("dates").alias("place", "date"))
+    return weeks.groupBy("dept").agg(
+        F.count_if(F.col("store").isNotNull() & (F.coalesce("place", F.lit(0)) == 0)).alias("n_stores"),
         F.count_distinct("date").alias("n_weeks"),
-        F.count_distinct(pair).alias("n_store_weeks"),
+        F.count_if(_not_null("store", "date")).alias("n_store_weeks"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeweek.operators import analysis, estimates, learning, reports
 from storeweek.plans import inputs
 from storeweek.session import scratch_root
+from storeweek.sources import feeds
 from storeweek.sources.warehouse import write_dataset
 
 
@@ -44,7 +45,7 @@ def store_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dept_store_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.dept_store_coverage(inputs.sales(spark, folder))
+    return analysis.dept_store_coverage(inputs.sales(spark, folder), feeds.sales_feed(spark, folder).count())
 
 
 def sales_rollup_type_store(spark: SparkSession, folder: str) -> DataFrame:

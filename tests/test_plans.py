@@ -127,6 +127,19 @@ def test_resent_files_move_all_lines_once(spark, large_feeds):
     assert "alike-files" in " ".join(found.inputFiles())
 
 
+def test_coverage_compares_only_weeks_across_partitions(spark, large_feeds):
+    from storeweek.operators import analysis
+    from storeweek.plans import analysis_jobs
+
+    plan = analysis_jobs.dept_store_coverage(spark, large_feeds)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "hashpartitioning(store" in plan
+    # Made up: a department with two stores, one of them without a date, and a row without a store.
+    rows = [(1, 7, "2024-01-05"), (1, 7, "2024-01-12"), (2, 7, None), (None, 7, "2024-01-19"), (None, 8, None)]
+    sales = spark.createDataFrame(rows, "store bigint, dept int, date string").selectExpr("store", "dept", "date(date) date", "1.00BD weekly_sales")
+    found = {r.dept: (r.n_stores, r.n_weeks, r.n_store_weeks, str(r.first_date), str(r.last_date)) for r in analysis.dept_store_coverage(sales).collect()}
+    assert found == {7: (2, 3, 2, "2024-01-05", "2024-01-19"), 8: (0, 0, 0, "None", "None")}
+
+
 def test_partitions_of_large_feeds_hold_few_lines(spark):
     from storeweek.operators import clean
 
