@@ -311,3 +311,18 @@ def test_incremental_ingest_repeats_a_failed_batch_without_doubling(spark, lines
     run()
     run()
     assert_same_bag(spark_rows(spark.read.schema(CLEAN_SALES).parquet(f"{root}/clean")), spark_rows(clean.clean_sales(lines)))
+
+
+def test_upsert_writes_a_batch_beside_the_table(spark, monkeypatch):
+    """A batch writes its own figures, gzipped or not, until the table is written anew."""
+    root = tempfile.mkdtemp(prefix="storeweek-changes-")
+    monkeypatch.setattr(ingest, "CHANGES_KEPT", 2)
+    stored = []
+    for i in range(5):
+        rows = [(f"landing/sales/{i}.csv", line, str(store), "7", "05/01/2024", f"{i}.00", "False", T0 + dt.timedelta(days=i)) for line, store in ((2, 0), (3, i))]
+        write_landed_csv(spark.createDataFrame(rows, SCHEMA), f"{root}/landing/d{i}", SALES_FIELDS, compression="gzip" if i % 2 else "none")
+        ingest.upsert_latest(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+        stored.append(spark.read.parquet(f"{root}/out/v={i}").count())
+        latest = {r["store"]: int(r["weekly_sales"]) for r in ingest.read_result(spark, f"{root}/out", ingest.LATEST_SCHEMA).collect()}
+        assert latest == {0: i} | {store: store for store in range(1, i + 1)}
+    assert stored == [1, 2, 2, 4, 2]
