@@ -115,7 +115,8 @@ def retail_report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Save every report result as its own Parquet dataset and return them read back."""
-    with kept(inputs.sales(spark, folder), inputs.features(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
+    # Kept by store-week, so that the reports group and join them in place.
+    with kept(inputs.sales_by_store_week(spark, folder), inputs.features_by_store_week(spark, folder), inputs.stores(spark, folder)) as (s, f, t):
         results = {**weekly_report(s, f, t), **business_questions(s, f, t)}
         paths = publish(results, scratch_root(spark, "reports"))
     return read_published(spark, paths)
