@@ -152,10 +152,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         feeds.store_master(spark, folder),
         run_database(spark, "refresh"),
     )
-    sales, features, stores = tables["sales_data"], tables["features_data"], tables["store_data"]
-    results = {
-        **weekly_report(sales, features, stores),
-        **business_questions(sales, features, stores),
-        "data_quality_report": quality.data_quality_report(sales, features, stores, feeds.store_master(spark, folder)),
-    }
-    return read_published(spark, publish(results, scratch_root(spark, "published")))
+    parts = clean.partitions_for(spark, tables["sales_data"].count())
+    by_store_week = (tables[name].repartition(*parts, "store", "date") for name in ("sales_data", "features_data"))
+    with kept(*by_store_week, tables["store_data"]) as (sales, features, stores):
+        results = {
+            **weekly_report(sales, features, stores),
+            **business_questions(sales, features, stores),
+            "data_quality_report": quality.data_quality_report(sales, features, stores, feeds.store_master(spark, folder)),
+        }
+        paths = publish(results, scratch_root(spark, "published"))
+    return read_published(spark, paths)
