@@ -144,3 +144,18 @@ def test_partitions_of_large_feeds_hold_few_lines(spark):
     from storeweek.operators import clean
 
     assert clean.partitions_for(spark, 65_000_000)[0] >= 250
+
+
+def test_published_reports_join_the_kept_rows_in_place(spark, large_feeds, monkeypatch):
+    from storeweek.plans import batch_jobs
+
+    publish, plans = batch_jobs.publish, []
+
+    def one(results, root):
+        results["sales_with_offers"].count()  # fills the kept rows, whose place is known from then on
+        plans.append(results["sales_with_offers"]._jdf.queryExecution().executedPlan().toString())
+        return publish({"sales_with_offers": results["sales_with_offers"]}, root)
+
+    monkeypatch.setattr(batch_jobs, "publish", one)
+    assert batch_jobs.publish_reports(spark, large_feeds).count() == 80
+    assert not re.search(r"hashpartitioning\([^\n]*ENSURE_REQUIREMENTS", plans[0])
