@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeweek.functions import (
@@ -24,7 +24,7 @@ from storeweek.functions import (
     whole_days_between,
 )
 from storeweek.operators import reports
-from storeweek.operators.clean import normalize_type
+from storeweek.operators.clean import normalize_type, typed_sales_columns
 from storeweek.schemas import FEATURE_MEASURES, SALES_FIELDS
 
 
@@ -33,32 +33,49 @@ def _not_null(*names: str):
 
 
 # ---------------------------------------------------------------- line validation
-def sales_reject_reason():
+def _first_failing_check(store: Column, dept: Column, date: Column, amount: Column, amount_text: Column) -> Column:
+    return (
+        F.when(store.isNull(), F.lit("bad_store"))
+        .when(dept.isNull(), F.lit("bad_dept"))
+        .when(date.isNull(), F.lit("bad_date"))
+        .when(amount.isNull() & ~is_missing_text(amount_text, "NA"), F.lit("bad_amount"))
+    )
+
+
+def sales_reject_reason() -> Column:
     """The first failing check of a landed sales line, or null for a good line.
 
     A missing amount (null, empty or ``NA``) is not an error; unreadable text is.
     """
-    return (
-        F.when(parse_int(F.col("store")).isNull(), F.lit("bad_store"))
-        .when(parse_int(F.col("dept"), "int").isNull(), F.lit("bad_dept"))
-        .when(parse_date(F.col("date")).isNull(), F.lit("bad_date"))
-        .when(
-            parse_amount(F.col("weekly_sales")).isNull() & ~is_missing_text(F.col("weekly_sales"), "NA"),
-            F.lit("bad_amount"),
-        )
-    )
+    amount = F.col("weekly_sales")
+    return _first_failing_check(parse_int(F.col("store")), parse_int(F.col("dept"), "int"), parse_date(F.col("date")), parse_amount(amount), amount)
+
+
+def _raw_line(prefix: str = "") -> Column:
+    return F.concat_ws(",", *[F.coalesce(F.col(f"{prefix}{c}"), F.lit("")) for c in SALES_FIELDS])
 
 
 def validate_sales_rows(lines: DataFrame) -> DataFrame:
     """One row per bad landed sales line (repeated lines each kept), with its reason
     and the five original fields joined by commas."""
-    raw_line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in SALES_FIELDS])
     return (
-        lines.select("file_path", "line_no", sales_reject_reason().alias("reason"), raw_line.alias("raw_line"))
+        lines.select("file_path", "line_no", sales_reject_reason().alias("reason"), _raw_line().alias("raw_line"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def typed_and_checked_sales(lines: DataFrame) -> DataFrame:
+    """Every landed sales line typed as cleaning does, with the columns of ``validate_sales_rows`` beside it, null for a good line.
+
+    Each field is parsed once for both.
+    """
+    typed = lines.select("file_path", "line_no", F.struct(*SALES_FIELDS).alias("text"), *typed_sales_columns(lines))
+    reason = _first_failing_check(*[F.col(c) for c in SALES_FIELDS[:4]], F.col("text.weekly_sales"))
+    bad = F.col("reason").isNotNull()
+    found = {"file_path": F.col("file_path"), "line_no": F.col("line_no"), "raw_line": _raw_line("text.")}
+    return typed.withColumn("reason", reason).select(*SALES_FIELDS, "reason", *[F.when(bad, c).alias(name) for name, c in found.items()])
+
+
 def split_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good lines, quarantined lines): good lines go on to cleaning."""
     return lines.where(sales_reject_reason().isNull()), validate_sales_rows(lines)

@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from storeweek.operators import clean, deliveries, reports
+from storeweek.operators import clean, deliveries, quality, reports
 from storeweek.plans.warehouse_jobs import write_sales_by_year
 from storeweek.schemas import CLEAN_SALES, SALES_FIELDS
 from storeweek.session import scratch_root
@@ -326,3 +326,18 @@ def test_upsert_writes_a_batch_beside_the_table(spark, monkeypatch):
         latest = {r["store"]: int(r["weekly_sales"]) for r in ingest.read_result(spark, f"{root}/out", ingest.LATEST_SCHEMA).collect()}
         assert latest == {0: i} | {store: store for store in range(1, i + 1)}
     assert stored == [1, 2, 2, 4, 2]
+
+
+def test_quarantine_reads_landed_files_once_and_resumes(spark, lines, monkeypatch):
+    root = tempfile.mkdtemp(prefix="storeweek-quarantine-")
+    read, reads = ingest.read_landed_stream, []
+    monkeypatch.setattr(ingest, "read_landed_stream", lambda *args: reads.append(args) or read(*args))
+    early = F.col("arrived_at") <= T0
+    for i, delivery in enumerate((lines.where(early), lines.where(~early), None)):
+        if delivery:
+            write_landed_csv(delivery, f"{root}/landing/d{i}", SALES_FIELDS)
+        ingest.quarantine_and_clean(spark, f"{root}/landing", f"{root}/bad", f"{root}/clean", f"{root}/ckpt", 1)
+        assert len(reads) == i + 1
+    good, bad = quality.split_sales_lines(lines)
+    assert_same_bag(spark_rows(spark.read.parquet(f"{root}/bad").select(bad.columns)), spark_rows(bad))
+    assert_same_bag(spark_rows(spark.read.schema(CLEAN_SALES).parquet(f"{root}/clean")), spark_rows(clean.clean_sales(good)))
