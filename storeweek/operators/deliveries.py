@@ -125,5 +125,7 @@ def first_arrivals(new: DataFrame, kept: DataFrame, delay: dt.timedelta) -> Data
         is_copy = F.exists(F.concat(stayed, F.col("held")), lambda other: F.abs(time - other) <= reach)
         return F.when(is_copy, stayed).otherwise(F.array_append(stayed, time))
 
-    stayed = F.aggregate("came", F.array().cast("array<bigint>"), add)
+    # Most rows came once and need no comparison.
+    alone = (F.size("came") <= 1) & (F.size("held") == 0)
+    stayed = F.when(alone, F.col("came")).otherwise(F.aggregate("came", F.array().cast("array<bigint>"), add))
     return rows.select(*SALES_FIELDS, F.explode(stayed).alias("time")).select(*SALES_FIELDS, F.timestamp_micros("time").alias("arrived_at"))

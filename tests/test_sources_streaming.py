@@ -215,6 +215,15 @@ def test_first_arrivals_compare_with_rows_that_stayed(spark):
     assert got.where("store is null").count() == 1 and got.count() == 4
 
 
+def test_first_arrivals_compare_only_rows_that_came_again(spark):
+    schema = "store bigint, dept int, date date, weekly_sales decimal(18,2), isholiday int, arrived_at timestamp"
+    once = spark.createDataFrame([(1, 7, dt.date(2024, 1, 5), decimal.Decimal("10.00"), 0, T0)], schema)
+    got = deliveries.first_arrivals(once, once.limit(0), dt.timedelta(days=7))
+    assert [row.arrived_at for row in got.collect()] == [T0]
+    # The comparison is the last resort of a condition, not the way of every row.
+    assert "ELSE aggregate(" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dedup_by_arrival_reads_only_days_within_the_delay(spark):
     root = tempfile.mkdtemp(prefix="storeweek-dedup-days-")
     for i, days in enumerate((0, 40)):
