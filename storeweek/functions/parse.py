@@ -39,8 +39,10 @@ def parse_date(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     # The pattern check fixes the accepted shapes (four-digit year, one- or
-    # two-digit day and month); the strict parser then rejects impossible dates.
-    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(t, "d/M/yyyy")).when(
+    # two-digit day and month); the cast then rejects impossible dates. It reads
+    # year-month-day text several times faster than a date format is read.
+    year_first = F.regexp_replace(t, DAY_FIRST_PATTERN, "$3-$2-$1")
+    return F.when(t.rlike(DAY_FIRST_PATTERN), year_first.try_cast("date")).when(
         t.rlike(ISO_DATE_PATTERN), t.try_cast("date")
     )
 

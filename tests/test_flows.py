@@ -160,3 +160,10 @@ def test_bad_lines_are_stored_in_quarantine(spark):
     assert stored
     assert_same_bag(stored, spark_rows(quality.validate_sales_rows(feeds.sales_feed(spark, folder))))
     assert_same_bag(stored, spark_rows(second))
+
+
+def test_day_first_dates_are_read_without_a_date_format(spark):
+    dates = {"5/1/2024": dt.date(2024, 1, 5), " 29/02/2024 ": dt.date(2024, 2, 29), "31/02/2024": None, "1/13/2024": None, "0/1/2024": None, "2024-1-5": None}
+    read = spark.createDataFrame([(text,) for text in dates], "t string").select("t", parse_date(F.col("t")).alias("d"))
+    assert dict(read.collect()) == dates
+    assert "d/M/yyyy" not in read._jdf.queryExecution().optimizedPlan().toString()
